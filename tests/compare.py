@@ -46,9 +46,33 @@ def rows_of_sql(con, sql, columns):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in res.fetchall())
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=2e-6)
+    return x == y
+
+
+def _pair_close(a: Counter, b: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by float rounding."""
+    left = list(a.elements())
+    right = list(b.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def compare(df, con, job: str, sql: str | None = None) -> tuple[Counter, Counter]:
     """Rows only in Spark and rows only in the reference, as multisets."""
     columns = df.columns
     a = rows_of_spark(df, columns)
     b = rows_of_sql(con, sql or sql_for(job), columns)
-    return a - b, b - a
+    only_a, only_b = a - b, b - a
+    if only_a and only_b and sum(only_a.values()) < 5000:
+        only_a, only_b = _pair_close(only_a, only_b)
+    return only_a, only_b
