@@ -12,7 +12,7 @@ search prunes with a one-dimensional bound and stays exact:
 * A target with at least ``k`` candidates within distance ``r`` is resolved:
   every donor at or below its k-th distance lies in the band, so its top ``k``
   among candidates is its global top ``k``, ties included. The others retry
-  with a four times wider radius. A band that covers every donor resolves the
+  with an eight times wider radius. A band that covers every donor resolves the
   target whatever the count, so the loop ends; the number of rounds grows with
   the logarithm of the spread of the projections, not with the data.
 * Donors with identical vectors are equally far from every target, so only
@@ -27,22 +27,17 @@ different summation order still tie.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 def squared_distance(a: Column, b: Column) -> Column:
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
-
 def _diagonal_projection(v: Column) -> Column:
     n = F.greatest(F.size(v), F.lit(1))
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x) / F.sqrt(n.cast("double"))
 
-
 def _dedupe_copies(donors: DataFrame, by: list[str], k: int, salts: int = 64) -> DataFrame:
     salt = F.abs(F.xxhash64("donor_id")) % salts
     w1 = Window.partitionBy(*by, "vec", "__salt").orderBy("donor_id")
@@ -52,9 +47,8 @@ def _dedupe_copies(donors: DataFrame, by: list[str], k: int, salts: int = 64) ->
     return (step1.withColumn("__r", F.row_number().over(w2)).where(F.col("__r") <= k)
             .drop("__salt", "__r"))
 
-
 def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: int = 9,
-        growth: float = 4.0) -> DataFrame:
+        growth: float = 8.0) -> DataFrame:
     """The ``k`` nearest donors of every target within the same ``by`` group.
 
     ``targets`` has ``by``, ``target_id``, ``vec``; ``donors`` has ``by``,
@@ -80,7 +74,11 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
     r0 = (densest["pmax"] - densest["pmin"]) * 4.0 * k / max(densest["nd"], 1)
     radius = r0 if r0 > 0 else (widest if widest > 0 else 1.0)
 
-    t = t.join(span, by, "inner").persist()
+    t = t.join(span, by, "inner").checkpoint()
+    # No target needs a radius beyond its distance (in projection) to the far
+    # end of its group's donors; at that radius every target is resolved.
+    reach = t.agg(F.max(F.greatest(F.col("p") - F.col("pmin"), F.col("pmax") - F.col("p")))
+                  .alias("r")).first()["r"] or 0.0
     pending = t
     resolved: list[DataFrame] = []
     while True:
@@ -96,39 +94,35 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
                         F.round(F.sqrt(squared_distance(F.col("vec"), F.col("dvec"))), digits)
                         .alias("distance")))
         per_t = Window.partitionBy(*by, "target_id")
+        final = w >= reach
         ranked = (cand
                   .withColumn("__within", F.sum(F.when(F.col("distance") <= w, 1).otherwise(0))
                               .over(per_t))
-                  .withColumn("__covers", (F.col("p") - w <= F.col("pmin")) & (F.col("p") + w >= F.col("pmax")))
                   .withColumn("rank", F.row_number().over(per_t.orderBy("distance", "donor_id")))
-                  .where((F.col("__within") >= k) | F.col("__covers"))
+                  .where((F.col("__within") >= k) | F.lit(final))
                   .where(F.col("rank") <= k)
                   .select(*by, "target_id", F.col("rank").cast("int"), "donor_id", "distance")
                   .persist())
         resolved.append(ranked)
-        pending_next = pending.join(ranked.select(*by, "target_id").distinct(), [*by, "target_id"],
-                                    "left_anti")
-        left = pending_next.where(~((F.col("p") - w <= F.col("pmin")) & (F.col("p") + w >= F.col("pmax"))))
-        n_left = pending_next.count()
-        if n_left == 0:
+        if final:
             break
-        if left.count() == 0 and radius > 0:
-            # Targets covering every donor yet unresolved have an empty band
-            # (no donor in the group); nothing more can be found for them.
+        # The unresolved targets are written to the checkpoint folder, so each
+        # round's plan starts from them instead of nesting every earlier round.
+        pending_next = pending.join(ranked.select(*by, "target_id").distinct(), [*by, "target_id"],
+                                    "left_anti").checkpoint()
+        if pending_next.count() == 0:
             break
         pending = pending_next
-        radius = radius * growth if math.isfinite(radius * growth) else radius
+        radius = min(radius * growth, max(reach, radius))
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
     return out
 
-
 def _result_schema(targets: DataFrame, by: list[str]) -> str:
     fields = ", ".join(f"{c} {targets.schema[c].dataType.simpleString()}" for c in by)
     return f"{fields}, target_id string, rank int, donor_id string, distance double"
 
-
 def sequential_weights(edges: DataFrame, by: list[str]) -> DataFrame:
     """Inverse-distance weights, each normalised against the ones before it.
 
@@ -157,7 +151,6 @@ def sequential_weights(edges: DataFrame, by: list[str]) -> DataFrame:
                     F.col("z.nb.donor_id").alias("donor_id"),
                     F.col("z.nb.distance").alias("distance"), F.col("z.ws").alias("weight")))
 
-
 def normalized_weights(edges: DataFrame, by: list[str]) -> DataFrame:
     """Inverse-distance weights that sum to one per target."""
     r = 1.0 / (F.col("distance") + 1.0)

@@ -32,6 +32,7 @@ from panelcast.functions.columns import clamp_upper, in_window, period_parts, sh
 from panelcast.operators.neighbors import knn, normalized_weights, sequential_weights
 from panelcast.operators.stats import approx_percentiles, exact_percentiles, mean_between
 from panelcast.plans.conform import PANEL_COLUMNS, PANEL_KEY
+from panelcast.sources.stages import checkpoint_root
 
 PANEL_OUT = [*PANEL_COLUMNS, "is_imputed"]
 
@@ -117,6 +118,7 @@ def donor_neighbors(rows: DataFrame, spec: GapSpec, mode: str = "sequential") ->
     v = _scaled(profile_vectors(rows, spec, months))
     targets = v.where(F.col("is_target") == 1).select("cohort", F.col("facility_id").alias("target_id"), "vec")
     donors = v.where(F.col("is_target") == 0).select("cohort", F.col("facility_id").alias("donor_id"), "vec")
+    checkpoint_root(rows.sparkSession)
     edges = knn(targets, donors, ["cohort"], spec.k)
     if mode == "sequential":
         out = sequential_weights(edges, ["cohort"])

@@ -98,13 +98,23 @@ class StageStore:
         return self.read(name)
 
     def _write_schema(self, name: str, schema: T.StructType) -> None:
-        # The schema travels in a one-row table next to the stage so that a
+        # The schema travels in a small file next to the stage so that a
         # resumed run reads partition columns back with their declared types.
-        self.spark.createDataFrame([(schema.json(),)], "schema string") \
-            .coalesce(1).write.mode("overwrite").json(f"{self.path(name)}.schema")
+        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
 
     def read(self, name: str) -> DataFrame:
-        raw = self.spark.read.json(f"{self.path(name)}.schema").first()["schema"]
+        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(p)
+        try:
+            raw = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
         schema = T.StructType.fromJson(json.loads(raw))
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*schema.fieldNames())
