@@ -52,6 +52,10 @@ class ProjectionConfig:
     pack_width: int = 7
     corp_width: int = 4
 
+    # Facility codes of the code-keyed history merged into another code
+    # (old code, new code); none by default.
+    facility_recodes: tuple[tuple[str, str], ...] = ()
+
     # The two-molecule extract keeps exactly these molecules.
     extract_molecules: tuple[str, ...] = ("VARIGREL", "TORAGRELOR")
 

@@ -252,6 +252,10 @@ def conform_coded_history(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG,
     products = products if products is not None else product_master(
         t.pack_master, t.pack_legacy, t.pack_molecules, cfg)
     f = t.coded_feed.where(~F.coalesce(F.col("facility_code") == "#N/A", F.lit(False)))
+    if cfg.facility_recodes:
+        recode = F.create_map(*[F.lit(x) for pair in cfg.facility_recodes for x in pair])
+        f = f.withColumn("facility_code",
+                         F.coalesce(F.try_element_at(recode, F.col("facility_code")), F.col("facility_code")))
     f = _with_periods(f, "sale_month")
     f = f.dropDuplicates(["month", "facility_code", "pfc", "unit", "value"])
     f = f.select("year", "month", "quarter", F.lit(cfg.long_gap_province).alias("province"),

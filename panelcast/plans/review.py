@@ -56,3 +56,28 @@ def projection_rate(panel: DataFrame, priced: DataFrame, market_packs: DataFrame
     proj = F.coalesce(F.col("sales_proj"), F.lit(0.0))
     return j.select(*RATE_KEY, raw.alias("sales_raw"), proj.alias("sales_proj"),
                     F.try_divide(proj, raw).alias("rate"))
+
+
+def delivery_review(delivery: DataFrame, audit: DataFrame, cfg: ProjectionConfig = DEFAULT_CONFIG,
+                    ) -> DataFrame:
+    """The national delivery in wide form with the audit's class, to set beside the audit.
+
+    One row per (market, quarter, pack) with one column per measurement;
+    packs the audit gives no class are dropped. A measurement cell fed by two
+    delivery rows is an error rather than a silent aggregate.
+    """
+    keys = ["market", "quarter", "pack_id"]
+    labels = list(cfg.measurements)
+    names = ["value", "volume", "treatment_days"]
+    dupes = delivery.groupBy(*keys, "measurement").count().where(F.col("count") > 1)
+    if dupes.limit(1).count():
+        raise ValueError("delivery has more than one row for a measurement cell")
+    wide = delivery.groupBy(*keys).pivot("measurement", labels).agg(F.max("amount"))
+    wide = wide.select(*keys, *[F.col(f"`{lab}`").alias(n) for lab, n in zip(labels, names)])
+    classes = (audit.select(pad_code("pack_id", cfg.pack_width).alias("pack_id"),
+                            F.col("atc4_code").alias("atc4"), F.col("molecule_desc").alias("molecule"),
+                            F.col("prd_desc").alias("product"), F.col("pck_desc").alias("pack_desc"),
+                            "corp_desc").distinct())
+    return (wide.join(classes, "pack_id", "inner").where(F.col("atc4").isNotNull())
+            .select("market", "quarter", "pack_id", "atc4", "molecule", "product", "pack_desc",
+                    "corp_desc", *names))

@@ -209,6 +209,9 @@ class Pipeline:
     def audit(self) -> DataFrame:
         return V.audit_extract(self.t.audit_quarters, self.t.market_packs, self.cfg)
 
+    def delivery_review(self) -> DataFrame:
+        return V.delivery_review(self.national_delivery(), self.t.audit_quarters, self.cfg)
+
     def projection_rate(self) -> DataFrame:
         return V.projection_rate(self.panel(), self.priced(), self.t.market_packs, self.cfg)
 
@@ -229,6 +232,7 @@ class Pipeline:
         self._report("national_delivery", out, R.delivery_order(self.cfg, []), reports)
         self._report("projection_rate", self.projection_rate(), V.RATE_KEY, reports)
         self._report("audit_extract", self.audit(), ["market", "pack_id", "quarter"], reports)
+        self._report("delivery_review", self.delivery_review(), ["market", "pack_id", "quarter"], reports)
         self._report("history", self.history(), V.HISTORY_KEY, reports)
         return out
 

@@ -342,6 +342,11 @@ def audit_extract(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).audit()
 
 
+def delivery_review(spark: SparkSession, root: str) -> DataFrame:
+    """The national delivery in wide form with the audit's class, beside the audit."""
+    return pipeline(spark, root).delivery_review()
+
+
 def merge_prior_history(spark: SparkSession, root: str) -> DataFrame:
     """An earlier run's estimates merged with this run's, per quarter, city and pack."""
     return pipeline(spark, root).history()

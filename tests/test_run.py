@@ -10,7 +10,8 @@ from panelcast.streaming.ingest import incremental_panel
 
 
 def _rows(df):
-    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    rows = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
 def test_resume_reuses_finished_stages(spark, data_dir):
