@@ -17,6 +17,8 @@ window, so a facility holding a large share of the rows is combined map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -137,12 +139,31 @@ def _positive(df: DataFrame) -> DataFrame:
     return df.where((F.col("units") > 0) & (F.col("sales") > 0))
 
 
-def sales_feed_rows(sales_feed: DataFrame, folder: str, cfg: ProjectionConfig) -> DataFrame:
-    """Rows of one drop folder with clean geography, name, periods, units and sales."""
-    f = sales_feed.where(F.col("source_file").startswith(f"{folder}/"))
+# How each drop folder of the sales feed is conformed: whether the reporting
+# window applies, and whether only the extract molecules are kept.
+FOLDER_RULES: dict[str, tuple[bool, bool]] = {
+    "hospital": (True, False),
+    "molecule": (True, True),
+    "history": (False, False),
+}
+
+
+def sales_feed_rows(sales_feed: DataFrame, folders: str | Sequence[str], cfg: ProjectionConfig,
+                    ) -> DataFrame:
+    """Rows of the given drop folders with clean geography, name, periods, units and sales.
+
+    One scan serves all folders; the folder filter reaches the Parquet reader.
+    """
+    folders = [folders] if isinstance(folders, str) else list(folders)
+    cond = None
+    for folder in folders:
+        c = F.col("source_file").startswith(f"{folder}/")
+        cond = c if cond is None else cond | c
+    f = sales_feed.where(cond)
     f = clean_geography(f, cfg)
     f = _with_periods(f.withColumnRenamed("month", "month_raw").drop("year", "quarter"), "month_raw")
     return f.select(
+        F.split_part("source_file", F.lit("/"), F.lit(1)).alias("folder"),
         "source_file", "received_at", "month_raw", "hospital_name", "packcode", "value",
         "year", "month", "quarter", "province", "city", F.col("county").alias("district"),
         clean_name("hospital_name").alias("name"), F.col("packcode").alias("raw_code"),
@@ -153,36 +174,49 @@ SALES_DEDUP_KEY = ["year", "month", "quarter", "province", "city", "district", "
                    "raw_code", "units", "sales"]
 
 
-def sales_keys(sales_feed: DataFrame, folder: str, cfg: ProjectionConfig = DEFAULT_CONFIG,
-               ) -> DataFrame:
-    """The distinct cleaned sales of one folder: copies and re-deliveries count once."""
-    return sales_feed_rows(sales_feed, folder, cfg).select(*SALES_DEDUP_KEY).distinct()
+def sales_keys(sales_feed: DataFrame, folders: str | Sequence[str],
+               cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The distinct cleaned sales per folder: copies and re-deliveries count once."""
+    return sales_feed_rows(sales_feed, folders, cfg).select("folder", *SALES_DEDUP_KEY).distinct()
 
 
 def resolve_sales_keys(rows: DataFrame, crosswalk: DataFrame, products: DataFrame,
-                       cfg: ProjectionConfig = DEFAULT_CONFIG, period_filter: bool = True,
-                       molecules: tuple[str, ...] | None = None) -> DataFrame:
-    """Resolve distinct sales to facilities and products and keep the valid ones."""
-    rows = rows.where(F.col("raw_code").isNotNull())
-    if period_filter:
-        rows = rows.where(in_report_window("year", "quarter", cfg.report_years, cfg.excluded_quarters))
+                       cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Resolve distinct sales to facilities and products and keep the valid ones.
+
+    Each folder's window and molecule rules come from ``FOLDER_RULES``.
+    Returns ``folder`` and the panel columns.
+    """
+    window = in_report_window("year", "quarter", cfg.report_years, cfg.excluded_quarters)
+    molecule = F.col("molecule").isin(list(cfg.extract_molecules))
+    pre = post = None
+    for folder, (use_window, use_molecules) in FOLDER_RULES.items():
+        is_f = F.col("folder") == folder
+        a = (is_f & window) if use_window else is_f
+        b = (is_f & molecule) if use_molecules else is_f
+        pre = a if pre is None else pre | a
+        post = b if post is None else post | b
+    rows = rows.where(F.col("raw_code").isNotNull() & pre)
     resolved = join_null_safe(rows, crosswalk, ["province", "city", "district", "name"], "inner")
-    out = _positive(_enrich(resolved, products, cfg))
-    if molecules is not None:
-        out = out.where(F.col("molecule").isin(list(molecules)))
-    return out.select(*PANEL_COLUMNS)
+    out = _positive(_enrich(resolved, products, cfg)).where(post)
+    return out.select("folder", *PANEL_COLUMNS)
+
+
+def conform_sales(t: Tables, folders: Sequence[str], cfg: ProjectionConfig = DEFAULT_CONFIG,
+                  crosswalk: DataFrame | None = None, products: DataFrame | None = None,
+                  ) -> DataFrame:
+    """Clean the given folders of the sales feed into panel rows, with their folder."""
+    crosswalk = crosswalk if crosswalk is not None else facility_crosswalk(t.outlet_universe, cfg)
+    products = products if products is not None else product_master(
+        t.pack_master, t.pack_legacy, t.pack_molecules, cfg)
+    return resolve_sales_keys(sales_keys(t.sales_feed, folders, cfg), crosswalk, products, cfg)
 
 
 def conform_sales_folder(t: Tables, folder: str, cfg: ProjectionConfig = DEFAULT_CONFIG,
-                         period_filter: bool = True, molecules: tuple[str, ...] | None = None,
                          crosswalk: DataFrame | None = None, products: DataFrame | None = None,
                          ) -> DataFrame:
     """Clean one folder of the sales feed into panel rows."""
-    crosswalk = crosswalk if crosswalk is not None else facility_crosswalk(t.outlet_universe, cfg)
-    products = products if products is not None else product_master(
-        t.pack_master, t.pack_legacy, t.pack_molecules, cfg)
-    return resolve_sales_keys(sales_keys(t.sales_feed, folder, cfg), crosswalk, products, cfg,
-                              period_filter, molecules)
+    return conform_sales(t, [folder], cfg, crosswalk, products).drop("folder")
 
 
 def conform_main_feed(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
@@ -190,11 +224,11 @@ def conform_main_feed(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG, **kw) -
 
 
 def conform_molecule_feed(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
-    return conform_sales_folder(t, "molecule", cfg, molecules=cfg.extract_molecules, **kw)
+    return conform_sales_folder(t, "molecule", cfg, **kw)
 
 
 def conform_donor_history(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG, **kw) -> DataFrame:
-    return conform_sales_folder(t, "history", cfg, period_filter=False, **kw)
+    return conform_sales_folder(t, "history", cfg, **kw)
 
 
 CITY_DEDUP_KEY = ["month", "name", "raw_code", "units", "sales"]
@@ -307,9 +341,8 @@ def feed_quarantine(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG,
     crosswalk = crosswalk if crosswalk is not None else facility_crosswalk(t.outlet_universe, cfg)
     products = products if products is not None else product_master(
         t.pack_master, t.pack_legacy, t.pack_molecules, cfg)
-    main = sales_feed_rows(t.sales_feed, "hospital", cfg).withColumn("__mol", F.lit(False))
-    mol = sales_feed_rows(t.sales_feed, "molecule", cfg).withColumn("__mol", F.lit(True))
-    rows = main.unionByName(mol)
+    rows = sales_feed_rows(t.sales_feed, ["hospital", "molecule"], cfg) \
+        .withColumn("__mol", F.col("folder") == "molecule")
     keys = crosswalk.select("province", "city", "district", "name").withColumn("__known", F.lit(True))
     rows = join_null_safe(rows, keys, ["province", "city", "district", "name"], "left")
     p = products.select("pack_id", "molecule")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, GapSpec, ProjectionConfig, StepSpec
 from panelcast.functions.columns import clamp_upper, in_window, period_parts, shift_month
 from panelcast.operators.neighbors import knn, normalized_weights, sequential_weights
-from panelcast.operators.stats import approx_percentiles, exact_percentiles, mean_between
+from panelcast.operators.stats import approx_percentiles, exact_percentiles
 from panelcast.plans.conform import PANEL_COLUMNS, PANEL_KEY
 from panelcast.sources.stages import checkpoint_root
 
@@ -181,16 +181,20 @@ def join_growth(base: DataFrame, growth: DataFrame, cfg: ProjectionConfig) -> Da
 
 
 def growth_stats(joined: DataFrame, cfg: ProjectionConfig, step: str) -> dict:
-    """Percentile bounds and replacement value of one step's capped growth."""
+    """Percentile bounds and replacement value of one step's capped growth.
+
+    Two jobs: the exact percentiles, then the interquartile mean and the
+    counts, which need the percentiles.
+    """
     lo, hi = cfg.iq_bounds
     p25, p75, p90 = exact_percentiles(joined, "growth_capped", [lo, hi, cfg.outlier_quantile])
-    iq = mean_between(joined, "growth_capped", p25, p75)
-    agg = joined.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.when(F.col("growth_capped") > p90, 1).otherwise(0)).alias("r")).first() \
-        if p90 is not None else None
-    n = joined.count() if agg is None else agg["n"]
-    return {"step": step, "n_rows": int(n), "p25": p25, "p75": p75, "p90": p90, "iq_mean": iq,
-            "n_replaced": int(agg["r"] or 0) if agg is not None else 0}
+    g = F.col("growth_capped")
+    iq = F.avg(F.when((g >= p25) & (g <= p75), g)) if p25 is not None and p75 is not None \
+        else F.lit(None).cast("double")
+    replaced = F.sum(F.when(g > p90, 1).otherwise(0)) if p90 is not None else F.lit(0)
+    row = joined.agg(F.count(F.lit(1)).alias("n"), iq.alias("iq"), replaced.alias("r")).first()
+    return {"step": step, "n_rows": int(row["n"]), "p25": p25, "p75": p75, "p90": p90,
+            "iq_mean": row["iq"], "n_replaced": int(row["r"] or 0)}
 
 
 def apply_outlier_rule(joined: DataFrame, stats: dict) -> DataFrame:
@@ -243,12 +247,17 @@ def run_steps(targets: DataFrame, growth: DataFrame, steps: tuple[StepSpec, ...]
         for p in parts[1:]:
             base = base.unionByName(p)
 
-        def build_clean(base=base, name=spec.name):
-            joined = join_growth(base, growth, cfg)
+        held: list[DataFrame] = []
+
+        def build_clean(base=base, name=spec.name, held=held):
+            joined = join_growth(base, growth, cfg).persist()
+            held.append(joined)
             stats = growth_stats(joined, cfg, name)
             return apply_outlier_rule(joined, stats).withColumn("step", F.lit(name))
 
         c = materialize(f"clean_{spec.name}", build_clean)
+        for df in held:
+            df.unpersist()
         out = materialize(f"rolled_{spec.name}", lambda c=c: roll_forward(c))
         cleaned[spec.name], outputs[spec.name] = c, out
         prev = out

@@ -83,9 +83,12 @@ class Pipeline:
         return C.conform_donor_history(self.t, self.cfg, crosswalk=self.crosswalk, products=self.products)
 
     def panel(self) -> DataFrame:
+        # The main and molecule folders are conformed in one scan and one
+        # de-duplication of the sales feed.
+        sales = C.conform_sales(self.t, ["hospital", "molecule"], self.cfg, self.crosswalk,
+                                self.products).drop("folder")
         return self.stage("panel", lambda: C.consolidate_panel(
-            [self.main_feed(), self.molecule_feed(), self.city_feed()], self.t.market_packs),
-            ["quarter"])
+            [sales, self.city_feed()], self.t.market_packs), ["quarter"])
 
     def quarantine(self) -> DataFrame:
         return self.stage("feed_quarantine", lambda: C.feed_quarantine(

@@ -35,7 +35,8 @@ from panelcast.plans import conform as C
 from panelcast.sources.stages import _hadoop_fs
 from panelcast.sources.tables import SCHEMAS, Tables
 
-SALES_FOLDERS = (("hospital", None), ("molecule", "molecules"))
+# The sales-feed folders that make up the panel.
+SALES_FOLDERS = ("hospital", "molecule")
 
 
 def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
@@ -80,7 +81,7 @@ class PanelMerger:
         """Merge one batch of distinct sale keys, per feed tag, as sequence ``seq``."""
         new_rows = None
         for feed, keys in keys_by_feed.items():
-            key_cols = C.CITY_DEDUP_KEY if feed == "city" else C.SALES_DEDUP_KEY
+            key_cols = C.CITY_DEDUP_KEY if feed == "city" else ["folder", *C.SALES_DEDUP_KEY]
             seen = self._read(f"keys_{feed}", keys, seq)
             fresh = join_null_safe(keys.select(*keys.columns).distinct(), seen.select(*key_cols),
                                    key_cols, "left_anti")
@@ -90,9 +91,7 @@ class PanelMerger:
             if feed == "city":
                 rows = C.resolve_city_keys(fresh, self.crosswalk, self.products, self.cfg)
             else:
-                molecules = self.cfg.extract_molecules if feed == "molecule" else None
-                rows = C.resolve_sales_keys(fresh, self.crosswalk, self.products, self.cfg,
-                                            True, molecules)
+                rows = C.resolve_sales_keys(fresh, self.crosswalk, self.products, self.cfg).drop("folder")
             new_rows = rows if new_rows is None else new_rows.unionByName(rows)
         rows_path = f"{self.root}/rows/seq={seq}"
         new_rows.write.mode("overwrite").parquet(rows_path)
@@ -127,8 +126,7 @@ def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
     merger = PanelMerger(spark, t, state_root, cfg)
 
     def sales_batch(df: DataFrame, batch_id: int) -> None:
-        keys = {folder: C.sales_keys(df, folder, cfg) for folder, _ in SALES_FOLDERS}
-        merger.merge(keys, 2 * batch_id)
+        merger.merge({"sales": C.sales_keys(df, SALES_FOLDERS, cfg)}, 2 * batch_id)
 
     def city_batch(df: DataFrame, batch_id: int) -> None:
         merger.merge({"city": C.city_keys(df, cfg)}, 2 * batch_id + 1 + 1_000_000)
