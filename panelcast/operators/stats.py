@@ -1,9 +1,11 @@
 """Statistics whose Spark spelling needs care.
 
 * Percentiles are exact and interpolated between order statistics (the
-  common "type 7" definition). Spark's ``percentile`` keeps one counter per
-  distinct value and merges partial maps, so a task holds distinct values,
-  not rows; ``percentile_approx`` is the opt-in approximate variant.
+  common "type 7" definition). Spark's ``percentile`` merges one counter per
+  distinct value into a single task, so it is used only while the number of
+  distinct values is below a bound; past it, the order statistics are found
+  by a range-partitioned pass (see ``exact_percentiles``).
+  ``percentile_approx`` is the opt-in approximate variant.
 * The interquartile mean and the outlier replacement need whole-table
   statistics on every row. The statistics are one row; they are fetched as
   scalars and applied as literals, never through an unpartitioned window.
@@ -13,19 +15,98 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.sources.stages import checkpoint_root
+
+# Distinct values up to which one task may merge the percentile counters.
+SINGLE_TASK_DISTINCT = 1_000_000
+
+
+def _value_counts(df: DataFrame, c: str, weight: str | None) -> DataFrame:
+    """Distinct non-null values with their total frequency (null or non-positive
+    frequencies are skipped). Combined map-side, so a value repeated in a large
+    share of the rows becomes one row early."""
+    w = F.col(weight).cast("long") if weight is not None else F.lit(1).cast("long")
+    return (df.select(F.col(c).cast("double").alias("v"), w.alias("w"))
+            .where(F.col("v").isNotNull() & F.col("w").isNotNull() & (F.col("w") > 0))
+            .groupBy("v").agg(F.sum("w").alias("w")))
+
+
+def _interpolate(total: int, probs: Sequence[float], value_at) -> list[float]:
+    out = []
+    for p in probs:
+        pos = (total - 1) * float(p)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        a = value_at(lo)
+        if lo == hi:
+            out.append(a)
+            continue
+        b = value_at(hi)
+        out.append(a if a == b else (hi - pos) * a + (pos - lo) * b)
+    return out
+
+
+def _ranked_percentiles(vals: DataFrame, probs: Sequence[float]) -> list[float | None]:
+    """Order statistics of many distinct values without gathering them.
+
+    The value counts are range-partitioned on the value and written to the
+    checkpoint folder (so every later pass sees the same partitions, even
+    after a lost executor). One total per partition gives each partition's
+    offset in the global order; only the partitions holding a wanted rank are
+    then sorted with a running sum, and only the rows at those ranks reach the
+    driver.
+    """
+    spark = vals.sparkSession
+    checkpoint_root(spark)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = vals.repartitionByRange(n, "v").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = sorted((r["part"], int(r["w"])) for r in
+                    ranged.groupBy("part").agg(F.sum("w").alias("w")).collect())
+    total = sum(t for _, t in totals)
+    if total == 0:
+        return [None] * len(probs)
+    offsets, acc = {}, 0
+    for part, t in totals:
+        offsets[part] = (acc, acc + t)
+        acc += t
+    ranks = sorted({r for p in probs for r in (math.floor((total - 1) * p), math.ceil((total - 1) * p))})
+    parts = sorted({part for r in ranks for part, (a, b) in offsets.items() if a <= r < b})
+    start = F.create_map(*[x for part in parts for x in (F.lit(part), F.lit(offsets[part][0]))])
+    run = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.element_at(start, F.col("part")) + F.sum("w").over(run)
+    sel = (ranged.where(F.col("part").isin(parts))
+           .select("v", (end - F.col("w")).alias("first"), end.alias("end")))
+    hit = None
+    for r in ranks:
+        c = (F.col("first") <= r) & (F.col("end") > r)
+        hit = c if hit is None else hit | c
+    rows = sel.where(hit).collect()
+
+    def value_at(r: int) -> float:
+        return next(x["v"] for x in rows if x["first"] <= r < x["end"])
+
+    return _interpolate(total, probs, value_at)
+
 
 def exact_percentiles(df: DataFrame, c: str, probs: Sequence[float], weight: str | None = None,
-                      ) -> list[float | None]:
-    """Interpolated percentiles of ``c`` (nulls skipped), optionally frequency-weighted."""
-    args = [F.col(c), F.array(*[F.lit(float(p)) for p in probs])]
-    if weight is not None:
-        args.append(F.col(weight).cast("long"))
-    row = df.agg(F.percentile(*args).alias("q")).first()
+                      single_task_limit: int = SINGLE_TASK_DISTINCT) -> list[float | None]:
+    """Interpolated percentiles of ``c`` (nulls skipped), optionally frequency-weighted.
+
+    With at most ``single_task_limit`` distinct values the counters are merged
+    by Spark's ``percentile`` in one task (a proven bound); above it the
+    order statistics are found by ``_ranked_percentiles``. Both give the same
+    values.
+    """
+    vals = _value_counts(df, c, weight)
+    if vals.count() > single_task_limit:
+        return _ranked_percentiles(vals, probs)
+    args = [F.col("v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("w")]
+    row = vals.agg(F.percentile(*args).alias("q")).first()
     q = row["q"] if row is not None else None
     return list(q) if q is not None else [None] * len(probs)
 
