@@ -2,23 +2,41 @@
 
 The sales drop folder is read as a file stream with its declared schema,
 one file per micro-batch in arrival order; the single-city feed follows as
-its own stream. Each micro-batch is merged by ``foreachBatch``:
-
-1. The batch's distinct cleaned sales (the same de-duplication key as the
-   batch conform) are anti-joined against the sales already merged, so
-   copies and re-deliveries, however late, count once.
-2. The new sales are resolved and enriched and appended to the merged rows.
-3. Every facility that received a new sale is recomputed from all its merged
-   rows (cell sums and its one geography), and its cells replace the old
-   ones in the panel: an upsert on (month, facility_id, pack_id), where a
-   late row changes its cell's total instead of adding a second row.
-
-Progress: the stream's checkpoint records which files were merged. Every
-write of a batch goes to a folder named by the batch's sequence number, and
-a batch reads only state of earlier sequence numbers, so a batch replayed
-after a failure overwrites its own partial output and gives the same result.
-The panel is kept as versioned snapshots partitioned by quarter; the latest
-complete version is the table.
+its own stream. Each micro-batch is merged by ``foreachBatch``.
+
+The panel is built only from sums and minimums (cell sums, and the smallest
+non-null geography per facility and descriptor per pack), and both merge:
+the panel over old and new rows equals the old state merged with the new
+rows' aggregates. So the state is kept as three tables,
+
+* ``cells``: per (facility, pack, month) the summed units and sales, one
+  folder per month and version;
+* ``facilities``: per facility its smallest non-null province, city and
+  district;
+* ``packs``: per pack its smallest non-null descriptors;
+
+and the panel is their join. A batch:
+
+1. takes its distinct cleaned sales (the same de-duplication key as the
+   batch conform) and anti-joins them against the keys already merged for
+   the same months only, so copies and re-deliveries, however late, count
+   once;
+2. resolves and enriches the new sales (market packs only);
+3. rewrites only the months it touched: each such month's latest cells are
+   merged with the batch's cell sums into a new version of that month, so a
+   late row changes its cell's total instead of adding a second row;
+4. merges its facility and pack attributes into new versions of those two
+   dimension tables (bounded by the facility universe and the pack list,
+   not by the sales).
+
+A batch's work grows with the months it touches, not with the whole panel.
+
+Progress: the stream's checkpoint records which files were merged. Each
+batch writes under a new sequence number and finishes by writing a commit
+marker; readers see committed versions only. A batch that fails before its
+marker is run again under the same number and overwrites its partial
+output; a batch replayed after its marker finds no new keys and changes
+nothing. Older versions stay until an operator compacts them.
 
 Once every row has been read, the panel equals the batch ``consolidate_panel``
 over the same tables.
@@ -26,11 +44,15 @@ over the same tables.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.config import DEFAULT_CONFIG, ProjectionConfig
-from panelcast.operators.relational import join_null_safe
+from panelcast.operators.relational import first_non_null, join_null_safe
 from panelcast.plans import conform as C
 from panelcast.sources.stages import _hadoop_fs
 from panelcast.sources.tables import SCHEMAS, Tables
@@ -38,21 +60,23 @@ from panelcast.sources.tables import SCHEMAS, Tables
 # The sales-feed folders that make up the panel.
 SALES_FOLDERS = ("hospital", "molecule")
 
+CELL_KEY = ["facility_id", "pack_id", "month"]
+GEO_COLUMNS = ["province", "city", "district"]
+CELLS_SCHEMA = T.StructType([
+    T.StructField("facility_id", T.StringType()), T.StructField("pack_id", T.StringType()),
+    T.StructField("month", T.StringType()), T.StructField("year", T.StringType()),
+    T.StructField("quarter", T.StringType()), T.StructField("units", T.DoubleType()),
+    T.StructField("sales", T.DoubleType())])
+FACILITIES_SCHEMA = T.StructType([T.StructField("facility_id", T.StringType())]
+                                 + [T.StructField(c, T.StringType()) for c in GEO_COLUMNS])
+PACKS_SCHEMA = T.StructType([T.StructField("pack_id", T.StringType())]
+                            + [T.StructField(c, T.StringType()) for c in C.PRODUCT_COLUMNS])
 
-def _versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    fs, p = _hadoop_fs(spark, f"{root}/{name}")
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        n = st.getPath().getName()
-        if n.startswith("seq=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(n[4:]))
-    return sorted(out)
+_VERSION = re.compile(r"/seq=(\d+)(?:/part_month=([^/]+))?$")
 
 
 class PanelMerger:
-    """Merges feed batches into the panel table kept under ``root``."""
+    """Merges feed batches into the panel state kept under ``root``."""
 
     def __init__(self, spark: SparkSession, tables: Tables, root: str,
                  cfg: ProjectionConfig = DEFAULT_CONFIG):
@@ -61,49 +85,114 @@ class PanelMerger:
         self.products = C.product_master(tables.pack_master, tables.pack_legacy,
                                          tables.pack_molecules, cfg)
 
-    def _read(self, name: str, schema_df: DataFrame, before: int) -> DataFrame:
-        seqs = [s for s in _versions(self.spark, self.root, name) if s < before]
-        if not seqs:
-            return self.spark.createDataFrame([], schema_df.schema)
-        return self.spark.read.schema(schema_df.schema).parquet(
-            *[f"{self.root}/{name}/seq={s}" for s in seqs])
+    # -- versions -------------------------------------------------------------
+    def committed(self) -> list[int]:
+        fs, p = _hadoop_fs(self.spark, f"{self.root}/commits")
+        if not fs.exists(p):
+            return []
+        return sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(p)
+                      if st.getPath().getName().startswith("seq="))
+
+    def _commit(self, seq: int) -> None:
+        fs, p = _hadoop_fs(self.spark, f"{self.root}/commits/seq={seq}")
+        fs.create(p, True).close()
+
+    def _folders(self, pattern: str, seqs: set[int]) -> list[tuple[int, str | None, str]]:
+        """(seq, month, path) of the written folders matching ``pattern`` among ``seqs``."""
+        fs, p = _hadoop_fs(self.spark, f"{self.root}/{pattern}")
+        out = []
+        for st in fs.globStatus(p) or []:
+            path = st.getPath().toString()
+            m = _VERSION.search(path)
+            if m and int(m.group(1)) in seqs:
+                month = unquote(m.group(2)) if m.group(2) is not None else None
+                out.append((int(m.group(1)), month, path))
+        return out
+
+    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def _latest_table(self, name: str, schema: T.StructType, before: int | None) -> DataFrame:
+        seqs = {s for s in self.committed() if before is None or s < before}
+        found = self._folders(f"{name}/seq=*", seqs)
+        return self._read([max(found)[2]] if found else [], schema)
+
+    def _latest_cells(self, before: int | None, months: list[str] | None = None) -> DataFrame:
+        """The newest committed version of each month's cells (of ``months``, or all)."""
+        seqs = {s for s in self.committed() if before is None or s < before}
+        latest: dict[str, tuple[int, str]] = {}
+        for seq, month, path in self._folders("cells/seq=*/part_month=*", seqs):
+            if months is not None and month not in months:
+                continue
+            if month not in latest or seq > latest[month][0]:
+                latest[month] = (seq, path)
+        return self._read([path for _, path in latest.values()], CELLS_SCHEMA)
 
     def latest_panel(self, before: int | None = None) -> DataFrame | None:
-        seqs = _versions(self.spark, self.root, "panel")
-        if before is not None:
-            seqs = [s for s in seqs if s < before]
-        if not seqs:
+        if not any(before is None or s < before for s in self.committed()):
             return None
-        return self.spark.read.parquet(f"{self.root}/panel/seq={seqs[-1]}").select(
-            *C.PANEL_COLUMNS, "is_imputed")
-
-    def merge(self, keys_by_feed: dict[str, DataFrame], seq: int) -> None:
-        """Merge one batch of distinct sale keys, per feed tag, as sequence ``seq``."""
+        cells = self._latest_cells(before)
+        fac = self._latest_table("facilities", FACILITIES_SCHEMA, before)
+        packs = self._latest_table("packs", PACKS_SCHEMA, before)
+        out = cells.join(fac, "facility_id", "left").join(packs, "pack_id", "left")
+        return out.select(*C.PANEL_COLUMNS, F.lit(0).alias("is_imputed"))
+
+    # -- one batch ------------------------------------------------------------
+    def _write(self, df: DataFrame, path: str, by_month: bool = False) -> DataFrame:
+        w = df.withColumn("part_month", F.col("month")) if by_month else df
+        w = w.write.mode("overwrite")
+        (w.partitionBy("part_month") if by_month else w).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def _fresh_keys(self, feed: str, keys: DataFrame, seq: int, done: set[int]) -> DataFrame:
+        """The batch's keys not merged before, looking only at the months they fall in."""
+        key_cols = C.CITY_DEDUP_KEY if feed == "city" else ["folder", *C.SALES_DEDUP_KEY]
+        keys = keys.select(*keys.columns).distinct()
+        # A bounded list: the calendar months of one delivered file.
+        months = sorted(r["month"] for r in keys.select("month").distinct().collect())
+        seen = [path for _, month, path in self._folders(f"keys_{feed}/seq=*/part_month=*", done)
+                if month in months]
+        schema = T.StructType([keys.schema[c] for c in keys.columns])
+        old = self._read(seen, schema)
+        fresh = join_null_safe(keys, old.select(*key_cols), key_cols, "left_anti")
+        return self._write(fresh, f"{self.root}/keys_{feed}/seq={seq}", by_month=True)
+
+    def merge(self, keys_by_feed: dict[str, DataFrame]) -> int:
+        """Merge one batch of distinct sale keys, per feed tag; return its sequence number."""
+        done = self.committed()
+        seq = (done[-1] + 1) if done else 0
+        done_set = set(done)
         new_rows = None
         for feed, keys in keys_by_feed.items():
-            key_cols = C.CITY_DEDUP_KEY if feed == "city" else ["folder", *C.SALES_DEDUP_KEY]
-            seen = self._read(f"keys_{feed}", keys, seq)
-            fresh = join_null_safe(keys.select(*keys.columns).distinct(), seen.select(*key_cols),
-                                   key_cols, "left_anti")
-            path = f"{self.root}/keys_{feed}/seq={seq}"
-            fresh.write.mode("overwrite").parquet(path)
-            fresh = self.spark.read.schema(keys.schema).parquet(path)
+            fresh = self._fresh_keys(feed, keys, seq, done_set)
             if feed == "city":
                 rows = C.resolve_city_keys(fresh, self.crosswalk, self.products, self.cfg)
             else:
                 rows = C.resolve_sales_keys(fresh, self.crosswalk, self.products, self.cfg).drop("folder")
             new_rows = rows if new_rows is None else new_rows.unionByName(rows)
-        rows_path = f"{self.root}/rows/seq={seq}"
-        new_rows.write.mode("overwrite").parquet(rows_path)
-        new_rows = self.spark.read.schema(new_rows.schema).parquet(rows_path)
-        all_rows = self._read("rows", new_rows, seq).unionByName(new_rows)
-        touched = new_rows.select("facility_id").distinct()
-        recomputed = C.consolidate_panel([all_rows.join(touched, "facility_id", "left_semi")],
-                                         self.t.market_packs)
-        prev = self.latest_panel(before=seq)
-        panel = recomputed if prev is None else \
-            prev.join(touched, "facility_id", "left_anti").unionByName(recomputed)
-        panel.write.mode("overwrite").partitionBy("quarter").parquet(f"{self.root}/panel/seq={seq}")
+        packs = self.t.market_packs.select("pack_id").distinct()
+        new_rows = new_rows.join(F.broadcast(packs), "pack_id", "left_semi")
+        rows = self._write(new_rows, f"{self.root}/rows/seq={seq}")
+
+        months = sorted(r["month"] for r in rows.select("month").distinct().collect())
+        if months:
+            batch_cells = rows.select(*CELLS_SCHEMA.fieldNames())
+            old_cells = self._latest_cells(seq, months)
+            merged = (old_cells.unionByName(batch_cells).groupBy(*CELL_KEY)
+                      .agg(F.min("year").alias("year"), F.min("quarter").alias("quarter"),
+                           F.sum("units").alias("units"), F.sum("sales").alias("sales")))
+            self._write(merged.select(*CELLS_SCHEMA.fieldNames()), f"{self.root}/cells/seq={seq}",
+                        by_month=True)
+            for name, key, cols, schema in (("facilities", "facility_id", GEO_COLUMNS, FACILITIES_SCHEMA),
+                                            ("packs", "pack_id", C.PRODUCT_COLUMNS, PACKS_SCHEMA)):
+                old = self._latest_table(name, schema, seq)
+                new = rows.select(key, *cols)
+                table = (old.unionByName(new).groupBy(key).agg(*[first_non_null(c) for c in cols]))
+                self._write(table.select(*schema.fieldNames()), f"{self.root}/{name}/seq={seq}")
+        self._commit(seq)
+        return seq
 
 
 def _file_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -126,10 +215,10 @@ def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
     merger = PanelMerger(spark, t, state_root, cfg)
 
     def sales_batch(df: DataFrame, batch_id: int) -> None:
-        merger.merge({"sales": C.sales_keys(df, SALES_FOLDERS, cfg)}, 2 * batch_id)
+        merger.merge({"sales": C.sales_keys(df, SALES_FOLDERS, cfg)})
 
     def city_batch(df: DataFrame, batch_id: int) -> None:
-        merger.merge({"city": C.city_keys(df, cfg)}, 2 * batch_id + 1 + 1_000_000)
+        merger.merge({"city": C.city_keys(df, cfg)})
 
     for name, fn in (("sales_feed", sales_batch), ("city_feed", city_batch)):
         stream = _file_stream(spark, t.path(name), name)

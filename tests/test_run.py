@@ -56,3 +56,28 @@ def test_no_python_evaluation_in_the_run_plans(spark, data_dir):
     for df in (p.panel(), p.projected_sample(), p.priced(), p.national_delivery()):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_stream_merge_replays_and_touches_only_its_months(spark, data_dir):
+    from panelcast.plans import conform as C
+    from panelcast.sources.tables import Tables
+    from panelcast.streaming.ingest import SALES_FOLDERS, PanelMerger
+
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    merger = PanelMerger(spark, t, tempfile.mkdtemp(prefix="merge-"))
+    early = t.sales_feed.where(F.col("received_at") < "2019-07-01")
+    late = t.sales_feed.where(~(F.col("received_at") < "2019-07-01"))
+    assert merger.merge({"sales": C.sales_keys(early, SALES_FOLDERS)}) == 0
+    first = _rows(merger.latest_panel())
+    # A batch replayed after it was committed finds no new keys.
+    assert merger.merge({"sales": C.sales_keys(early, SALES_FOLDERS)}) == 1
+    assert _rows(merger.latest_panel()) == first
+    seq = merger.merge({"sales": C.sales_keys(late, SALES_FOLDERS)})
+    fresh_months = {r["month"] for r in
+                    spark.read.parquet(f"{merger.root}/rows/seq={seq}").select("month").distinct().collect()}
+    written = {m for s, m, _ in merger._folders("cells/seq=*/part_month=*", {seq})}
+    assert written == fresh_months
+    merger.merge({"city": C.city_keys(t.city_feed)})
+    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
+    assert _rows(merger.latest_panel()) == _rows(batch)
