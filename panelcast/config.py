@@ -36,10 +36,10 @@ class StepSpec:
 
 @dataclass(frozen=True)
 class ProjectionConfig:
-    # Geography cleaning: the province and city markers removed anywhere in a
-    # name, and the city aliases applied after that (the municipal-district
-    # placeholder 市辖区 loses its 市 and becomes the capital).
-    geo_markers: str = "[省市]"
+    # Geography cleaning: the province and city marker characters removed
+    # anywhere in a name, and the city aliases applied after that (the
+    # municipal-district placeholder 市辖区 loses its 市 and becomes the capital).
+    geo_markers: str = "省市"
     city_aliases: tuple[tuple[str, str], ...] = (("辖区", "京原"),)
 
     # Reporting window: these years, without these quarters.

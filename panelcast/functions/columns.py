@@ -45,18 +45,18 @@ def normalize_pack(c: str | Column, rules: Sequence[tuple[str, str]], width: int
     return remap_prefix(pad_code(c, width), rules)
 
 
-def strip_markers(c: str | Column, pattern: str) -> Column:
-    """Remove every occurrence of the marker characters."""
-    return F.regexp_replace(col(c), pattern, "")
+def strip_markers(c: str | Column, markers: str) -> Column:
+    """Remove every occurrence of each marker character (a character map, no regex)."""
+    return F.translate(col(c), markers, "")
 
 
-def clean_province(c: str | Column, pattern: str) -> Column:
-    return strip_markers(c, pattern)
+def clean_province(c: str | Column, markers: str) -> Column:
+    return strip_markers(c, markers)
 
 
-def clean_city(c: str | Column, pattern: str, aliases: Iterable[tuple[str, str]]) -> Column:
+def clean_city(c: str | Column, markers: str, aliases: Iterable[tuple[str, str]]) -> Column:
     """Strip markers from a city, then apply exact-match aliases."""
-    stripped = strip_markers(c, pattern)
+    stripped = strip_markers(c, markers)
     out = None
     for raw, alias in aliases:
         out = (F.when(stripped == raw, F.lit(alias)) if out is None
@@ -70,7 +70,8 @@ def clean_name(c: str | Column) -> Column:
 
 def strip_decimal_suffix(c: str | Column) -> Column:
     """Periods that went through a spreadsheet may end in ``.0``."""
-    return F.regexp_replace(col(c), r"\.0$", "")
+    c = col(c)
+    return F.when(c.endswith(".0"), F.left(c, F.length(c) - 2)).otherwise(c)
 
 
 def period_year(p: Column) -> Column:
