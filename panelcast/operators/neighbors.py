@@ -59,14 +59,15 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
     """
     spark = targets.sparkSession
     d = _dedupe_copies(donors.select(*by, "donor_id", "vec"), by, k)
-    d = d.withColumn("p", _diagonal_projection(F.col("vec"))).persist()
+    # Donors and each round's results are written to the checkpoint folder:
+    # every round reads them, and nothing stays cached after the search.
+    d = d.withColumn("p", _diagonal_projection(F.col("vec"))).checkpoint()
     t = targets.select(*by, "target_id", "vec").withColumn("p", _diagonal_projection(F.col("vec")))
 
     span = (d.groupBy(*by).agg(F.min("p").alias("pmin"), F.max("p").alias("pmax"),
                                F.count(F.lit(1)).alias("nd")))
     stats = span.collect()
     if not stats:
-        d.unpersist()
         return spark.createDataFrame([], _result_schema(targets, by))
     # Start with a band that holds about 4k donors on average.
     widest = max((r["pmax"] - r["pmin"]) for r in stats)
@@ -102,7 +103,7 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
                   .where((F.col("__within") >= k) | F.lit(final))
                   .where(F.col("rank") <= k)
                   .select(*by, "target_id", F.col("rank").cast("int"), "donor_id", "distance")
-                  .persist())
+                  .checkpoint())
         resolved.append(ranked)
         if final:
             break
