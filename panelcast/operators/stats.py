@@ -76,7 +76,8 @@ def _ranked_percentiles(vals: DataFrame, probs: Sequence[float]) -> list[float |
         acc += t
     ranks = sorted({r for p in probs for r in (math.floor((total - 1) * p), math.ceil((total - 1) * p))})
     parts = sorted({part for r in ranks for part, (a, b) in offsets.items() if a <= r < b})
-    start = F.create_map(*[x for part in parts for x in (F.lit(part), F.lit(offsets[part][0]))])
+    start = F.create_map(*[x for part in parts
+                           for x in (F.lit(part), F.lit(offsets[part][0]).cast("long"))])
     run = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.element_at(start, F.col("part")) + F.sum("w").over(run)
     sel = (ranged.where(F.col("part").isin(parts))
