@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.relational import join_null_safe
 from panelcast.sources.stages import checkpoint_root
 
 # Distinct values up to which one task may merge the percentile counters.
@@ -129,12 +130,39 @@ def mean_between(df: DataFrame, c: str, lo: float | None, hi: float | None) -> f
 
 
 def average_rank(keys: Sequence[str], c: str) -> Column:
-    """Mid-rank of ``c`` within ``keys``: tied values share the mean of their ranks."""
+    """Mid-rank of ``c`` within ``keys`` as a window (one task per group)."""
     w = Window.partitionBy(*keys).orderBy(F.col(c))
     ties = Window.partitionBy(*keys, c)
     return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
 
+def average_ranks(df: DataFrame, keys: Sequence[str], c: str, out: str) -> DataFrame:
+    """Mid-rank of every distinct ``c`` within its ``keys`` group, split across tasks.
+
+    Equal values are counted first (map-side combined). The counts are
+    range-partitioned on (keys, c) and written to the checkpoint folder, so a
+    large group spans several partitions. A group's offset in a partition is
+    the sum of its counts in earlier partitions (one row per partition and
+    group), and the running count inside a partition gives the rest:
+    ``rank = values below + (ties + 1) / 2``. Returns ``keys``, ``c``, ``out``.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    counts = df.groupBy(*keys, c).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = (counts.repartitionByRange(n, *keys, c)
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("__part", *keys).agg(F.sum("__n").alias("__t"))
+               .select("__part", *keys, F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off")))
+    running = Window.partitionBy("__part", *keys).orderBy(c) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__cum", F.sum("__n").over(running))
+    j = join_null_safe(local, offsets, ["__part", *keys], "inner")
+    below = F.col("__off") + F.col("__cum") - F.col("__n")
+    return j.select(*keys, c, (below + (F.col("__n") + 1) / 2.0).alias(out))
+
+
 def pearson(x: str, y: str) -> Column:
     """Aggregate: Pearson correlation, null for a constant side instead of an error."""
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
@@ -145,12 +173,15 @@ def group_spearman(df: DataFrame, keys: Sequence[str], x: str, y: str, out: str
     """Rank correlation of ``x`` and ``y`` per group.
 
     A group with any null ``x`` or ``y`` gets null, so only complete groups are
-    ranked; the ranking windows are partitioned by the group keys.
+    ranked; ranks come from ``average_ranks``, so a large group is ranked by
+    several tasks.
     """
     nulls = F.sum(F.when(F.col(x).isNull() | F.col(y).isNull(), 1).otherwise(0))
     groups = df.groupBy(*keys).agg(nulls.alias("__nulls"))
     complete = groups.where(F.col("__nulls") == 0).select(*keys)
-    ranked = (df.join(complete, list(keys), "left_semi")
-              .select(*keys, average_rank(keys, x).alias("__rx"), average_rank(keys, y).alias("__ry")))
+    rows = join_null_safe(df.select(*keys, x, y), complete, list(keys), "left_semi")
+    rx = average_ranks(rows, keys, x, "__rx")
+    ry = average_ranks(rows, keys, y, "__ry")
+    ranked = join_null_safe(join_null_safe(rows, rx, [*keys, x], "inner"), ry, [*keys, y], "inner")
     rho = ranked.groupBy(*keys).agg(pearson("__rx", "__ry").alias(out))
-    return groups.select(*keys).join(rho, list(keys), "left")
+    return join_null_safe(groups.select(*keys), rho, list(keys), "left")

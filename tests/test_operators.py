@@ -64,6 +64,33 @@ def test_spearman_average_ranks_and_constant_side(spark):
     assert out["b"] is None and out["c"] is None
 
 
+def _brute_spearman(pairs):
+    def mid_ranks(vs):
+        order = sorted(vs)
+        return [order.index(v) + (order.count(v) + 1) / 2.0 for v in vs]
+    rx, ry = mid_ranks([p[0] for p in pairs]), mid_ranks([p[1] for p in pairs])
+    n = len(pairs)
+    mx, my = sum(rx) / n, sum(ry) / n
+    cov = sum((a - mx) * (b - my) for a, b in zip(rx, ry))
+    sx = math.sqrt(sum((a - mx) ** 2 for a in rx))
+    sy = math.sqrt(sum((b - my) ** 2 for b in ry))
+    return None if sx == 0 or sy == 0 else cov / (sx * sy)
+
+
+def test_spearman_splits_a_large_group_and_equals_brute_force(spark):
+    rng = random.Random(11)
+    groups = {"big": [(float(rng.choice([0, 0, 0, 1, 2, 3, 5, 8])), float(rng.randint(0, 40)))
+                      for _ in range(1500)]}
+    for g in ("s1", "s2", "s3"):
+        groups[g] = [(float(rng.randint(0, 5)), float(rng.randint(0, 5))) for _ in range(12)]
+    rows = [(g, x, y) for g, ps in groups.items() for x, y in ps]
+    df = spark.createDataFrame(rows, "g string, x double, y double").repartition(6)
+    out = {r["g"]: r["spearman"] for r in group_spearman(df, ["g"], "x", "y").collect()}
+    for g, ps in groups.items():
+        want = _brute_spearman(ps)
+        assert (out[g] is None) == (want is None) and (want is None or math.isclose(out[g], want, abs_tol=1e-9)), g
+
+
 def _brute_knn(targets, donors, k):
     out = {}
     for t, tv in targets:
