@@ -69,10 +69,11 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
     stats = span.collect()
     if not stats:
         return spark.createDataFrame([], _result_schema(targets, by))
-    # Start with a band that holds about 4k donors on average.
+    # Start with a band that holds about 16k donors on average: a wider first
+    # band costs a few more distances per target and saves whole rounds.
     widest = max((r["pmax"] - r["pmin"]) for r in stats)
     densest = max(stats, key=lambda r: r["nd"])
-    r0 = (densest["pmax"] - densest["pmin"]) * 4.0 * k / max(densest["nd"], 1)
+    r0 = (densest["pmax"] - densest["pmin"]) * 16.0 * k / max(densest["nd"], 1)
     radius = r0 if r0 > 0 else (widest if widest > 0 else 1.0)
 
     t = t.join(span, by, "inner").checkpoint()
