@@ -376,18 +376,21 @@ def unresolved_facility_names(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG,
 
 
 def feed_file_inventory(sales_feed: DataFrame) -> DataFrame:
-    """Per delivered file: rows, arrival span, months covered and exact copies."""
+    """Per delivered file: rows, arrival span, months covered and exact copies.
+
+    One scan: whole rows are counted (the file is part of the row, so copies
+    are counted within a file), then the distinct rows roll up to their file.
+    """
     month = strip_decimal_suffix("month")
-    per_file = sales_feed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"), F.min(month).alias("first_month"),
-        F.max(month).alias("last_month"))
-    distinct_rows = sales_feed.distinct().groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_distinct"))
-    return (per_file.join(distinct_rows, "source_file", "left")
-            .select("source_file", F.split_part("source_file", F.lit("/"), F.lit(1)).alias("folder"),
-                    "n_rows", "first_received", "last_received", "first_month", "last_month",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_exact_copies")))
+    rows = sales_feed.groupBy(*sales_feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_file = rows.groupBy("source_file").agg(
+        F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
+        F.min(month).alias("first_month"), F.max(month).alias("last_month"))
+    return per_file.select(
+        "source_file", F.split_part("source_file", F.lit("/"), F.lit(1)).alias("folder"),
+        "n_rows", "first_received", "last_received", "first_month", "last_month",
+        (F.col("n_rows") - F.col("n_distinct")).alias("n_exact_copies"))
 
 
 def normalize_geography(sales_feed: DataFrame, universe: DataFrame,
