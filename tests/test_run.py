@@ -81,3 +81,30 @@ def test_stream_merge_replays_and_touches_only_its_months(spark, data_dir):
     merger.merge({"city": C.city_keys(t.city_feed)})
     batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
     assert _rows(merger.latest_panel()) == _rows(batch)
+
+
+def test_stream_batch_failing_before_its_commit_reruns_under_the_same_number(spark, data_dir):
+    from panelcast.plans import conform as C
+    from panelcast.sources.tables import Tables
+    from panelcast.streaming.ingest import SALES_FOLDERS, PanelMerger
+
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    merger = PanelMerger(spark, t, tempfile.mkdtemp(prefix="fail-"))
+    keys = C.sales_keys(t.sales_feed, SALES_FOLDERS)
+    commit = merger._commit
+
+    def lost(seq):
+        raise RuntimeError("made-up failure after every write of the batch")
+
+    merger._commit = lost
+    try:
+        merger.merge({"sales": keys})
+    except RuntimeError:
+        pass
+    assert merger.committed() == [] and merger.latest_panel() is None
+    merger._commit = commit
+    assert merger.merge({"sales": keys}) == 0
+    merger.merge({"city": C.city_keys(t.city_feed)})
+    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
+    assert _rows(merger.latest_panel()) == _rows(batch)
