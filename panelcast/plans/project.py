@@ -281,10 +281,14 @@ def expanded_matches(matches: DataFrame, donor_sales: DataFrame) -> DataFrame:
 def city_slope_cap(matches: DataFrame, donor_sales: DataFrame,
                    cfg: ProjectionConfig = DEFAULT_CONFIG) -> dict:
     """The slope percentile over expanded rows, from match counts as frequencies."""
-    e = expanded_matches(matches, donor_sales)
-    (p90,) = exact_percentiles(e, "slope", [cfg.outlier_quantile], weight="n")
-    agg = e.agg(F.sum("n").alias("n_rows"),
-                F.sum(F.when(F.col("slope") > p90, F.col("n")).otherwise(0)).alias("n_capped")).first()
+    # One row per match (bounded by the cities), read by three passes below.
+    e = expanded_matches(matches, donor_sales).persist()
+    try:
+        (p90,) = exact_percentiles(e, "slope", [cfg.outlier_quantile], weight="n")
+        agg = e.agg(F.sum("n").alias("n_rows"),
+                    F.sum(F.when(F.col("slope") > p90, F.col("n")).otherwise(0)).alias("n_capped")).first()
+    finally:
+        e.unpersist()
     return {"p90": p90, "n_rows": int(agg["n_rows"] or 0), "n_capped": int(agg["n_capped"] or 0)}
 
 
