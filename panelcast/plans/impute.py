@@ -16,7 +16,7 @@ year-on-year growth of its most similar donors:
 
 Scale notes. Profiles are built per facility from a bounded month map, never
 by crossing facilities with months. Per-month statistics and the growth
-percentiles are one-row aggregates fetched as scalars. Donor sales are
+percentiles are fetched as scalars and applied as literals. Donor sales are
 aggregated to (donor, molecule, month) before they meet the neighbour edges.
 """
 
@@ -183,8 +183,9 @@ def join_growth(base: DataFrame, growth: DataFrame, cfg: ProjectionConfig) -> Da
 def growth_stats(joined: DataFrame, cfg: ProjectionConfig, step: str) -> dict:
     """Percentile bounds and replacement value of one step's capped growth.
 
-    Two jobs: the exact percentiles, then the interquartile mean and the
-    counts, which need the percentiles.
+    The exact percentiles first (``exact_percentiles``, distributed past its
+    size bound), then one aggregate for the interquartile mean and the counts,
+    which need the percentiles.
     """
     lo, hi = cfg.iq_bounds
     p25, p75, p90 = exact_percentiles(joined, "growth_capped", [lo, hi, cfg.outlier_quantile])
