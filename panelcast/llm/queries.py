@@ -8,13 +8,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.llm.near_duplicates import similar_components
+from panelcast.llm.quality import score_quality
 from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.secrets import scan_secrets
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys, hexadecimal keys and checksummed tokens in each document."""
+    return scan_secrets(documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to: shingles of five words, similarity of 0.8."""
+    return similar_components(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled as good, with the statistics behind the rules."""
+    return score_quality(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one has."""
     return remove_repeats(documents(spark, folder)).drop("kept")
