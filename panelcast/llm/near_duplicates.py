@@ -8,10 +8,10 @@ and position, and what passes is expanded to its members and verified on their
 whole sets.
 
 Only the components of the links are asked for, so links inside a component
-already found need no check: first each group is verified against the one other
-group it shares most with, then every pair that still lies in two components is
-verified. A large group of copies costs one check for each copy, not one for each
-pair, and no link between two components is missed.
+already found need no check. In two rounds each group is verified against a few
+others of other components; then every pair that still lies in two components is.
+A large group of copies costs a few checks for each copy, not one for each pair,
+and no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from panelcast.sources.stages import checkpoint_root
 ORDER_SLOTS = 1 << 18
 #: Hashed set of the documents whose whole sets are compared: 8 MB.
 WANTED_SLOTS = 1 << 26
+#: Rounds in which each group is verified against a few others, before all remaining pairs are.
+ROUNDS, DRAWS = 2, 6
 
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,19 +56,29 @@ def _sets(texts: pa.Array, n: int, level: np.ndarray) -> list[np.ndarray]:
     return [np.unique(x) for x in np.split(tokens[order], np.searchsorted(text[order], np.arange(1, len(texts))))]
 
 
-def _digest(values: np.ndarray) -> int:
-    """A hash of a set, in the range of a long."""
-    return int(mix(np.array([mix(values.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(len(values))], np.uint64)).view(np.int64)[0])
+def _digest(values: np.ndarray, more: int = 0) -> int:
+    """A hash of a set and a number, in the range of a long."""
+    total = mix(values.view(np.uint64)).sum(dtype=np.uint64)
+    return int(mix(mix(np.array([total], np.uint64)) + np.uint64(more)).view(np.int64)[0])
 
 
 def _prefix(tokens: np.ndarray, percent: int) -> np.ndarray:
     return tokens[:len(tokens) - -(-percent * len(tokens) // 100) + 1]
 
 
-def _fits(percent: int):
-    """Whether two sets whose first common shingle stands at these places can be similar enough."""
-    overlap = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    return (100 + percent) * overlap >= percent * (F.col("size_a") + F.col("size_b"))
+def _possible(percent: int):
+    """Whether two sets can be similar enough, by their sizes and the first shingles they have in common.
+
+    Common shingles beyond the shorter list of first shingles are at most what
+    follows that list in its set.
+    """
+    rest = lambda size: F.floor((percent * F.col(size) + 99) / 100) - 1
+    most = F.col("common") + F.greatest(rest("size_a"), rest("size_b"))
+    return (100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))
+
+
+def _close(percent: int):
+    return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
 
 
 def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -92,11 +104,10 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     def describe(batches):
         for batch in blocks(batches):
             sets = _sets(batch["text"], shingle, level.value)
-            groups = [_digest(_prefix(x, percent)) + len(x) if len(x) else None for x in sets]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([_digest(x) if len(x) else None for x in sets], pa.int64()),
-                pa.array([None if x is None else (x + 2**63) % 2**64 - 2**63 for x in groups], pa.int64())],
+                pa.array([_digest(_prefix(x, percent), len(x)) if len(x) else None for x in sets], pa.int64())],
                 ["doc_id", "n_shingles", "node", "group"])
 
     described = documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, group long").checkpoint()
@@ -108,45 +119,36 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
             for x in _sets(batch["text"], shingle, level.value):
                 if len(x):
                     first = _prefix(x, percent)
-                    found[(_digest(first) + len(x) + 2**63) % 2**64 - 2**63] = first, len(x)
+                    found[_digest(first, len(x))] = first, len(x)
             if found:
                 sizes = [len(x) for x, _ in found.values()]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([x for x, _ in found.values()])), pa.array(np.repeat(np.array(list(found), np.int64), sizes)),
-                    pa.array(np.repeat([n for _, n in found.values()], sizes), pa.int32()),
-                    pa.array(np.concatenate([np.arange(n) for n in sizes]), pa.int32())], ["token", "group", "size", "at"])
-
-    # Of each shingle's groups in order of size, the first is the one the others are held against.
-    in_order = Window.partitionBy("token").orderBy("size", "group")
-    shared = (texts.mapInArrow(first_shingles, "token long, group long, size int, at int")
-              .withColumn("first", F.first(F.struct("group", "size", "at")).over(in_order))
-              .withColumn("next", F.lead("group").over(in_order))
-              .where("first.group != group or next != group").drop("next").checkpoint())
-
-    star = (shared.where("first.group != group")
-            .selectExpr("group", "first.group other", "size size_a", "at at_a", "first.size size_b", "first.at at_b").where(_fits(percent))
-            .groupBy("group", "other").count().groupBy("group").agg(F.max_by("other", F.struct("count", "other")).alias("other")))
-    leaders = members.groupBy("group").agg(F.min("node").alias("leader"))
-    pairs = (star.join(leaders, "group").withColumnRenamed("leader", "a").drop("group")
-             .join(leaders, F.col("other") == F.col("group")).select("a", F.col("leader").alias("b"))
-             .union(members.join(leaders, "group").where("node != leader").select("node", "leader")))
-    links = _verified(texts, pairs, shingle, percent, level)
-    found = components(links)
+                    pa.array(np.repeat([n for _, n in found.values()], sizes), pa.int32())], ["token", "group", "size"])
 
-    # What is left: groups, or members of one group, in different components that share a first shingle.
+    of_token = Window.partitionBy("token")
+    shared = (texts.mapInArrow(first_shingles, "token long, group long, size int")
+              .withColumn("low", F.min("group").over(of_token)).withColumn("high", F.max("group").over(of_token))
+              .where("low != high").select("token", "group", "size").distinct().checkpoint())
+    leaders = members.groupBy("group").agg(F.min("node").alias("leader"))
+    pairs = members.join(leaders, "group").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    found = None
+    for seed in range(ROUNDS):
+        pairs = pairs.union(_partners(shared, leaders, found, seed, percent))
+        links = _verified(texts, pairs, shingle, percent, level)
+        found = components(links.union(found.selectExpr("node a", "root b")) if found else links)
+        pairs = pairs.limit(0)
+
+    # What is left: groups, or members of one group, in different components.
     placed = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    group_roots = placed.select("group", "root").distinct()
-    split_groups = group_roots.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    entries = (shared.select("token", "group", "size", "at").distinct()
-               .union(split_groups.select("group", "group", F.lit(1), F.lit(0)))
-               .join(group_roots, "group"))
-    mixed = entries.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
-    entries = entries.join(mixed, "token").checkpoint()
-    side = lambda x: entries.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "at", "root")))
-    across = (side("a").join(side("b"), "token").where("root_a < root_b").where(_fits(percent))
-              .select("group_a", "root_a", "group_b", "root_b").distinct())
+    entries = _mixed(shared.join(placed.select("group", "root").distinct(), "group")).checkpoint()
+    side = lambda x: entries.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "root")))
+    across = (side("a").join(side("b"), "token").where("root_a < root_b").where(_close(percent))
+              .groupBy("group_a", "root_a", "size_a", "group_b", "root_b", "size_b").agg(F.count("*").alias("common"))
+              .where(_possible(percent)).select("group_a", "root_a", "group_b", "root_b"))
     side = lambda x: placed.select(F.col("group").alias(f"group_{x}"), F.col("root").alias(f"root_{x}"), F.col("node").alias(x))
-    pairs = across.join(side("a"), ["group_a", "root_a"]).join(side("b"), ["group_b", "root_b"]).select("a", "b")
+    within = side("a").join(side("b"), F.col("group_a") == F.col("group_b")).where("root_a < root_b")
+    pairs = across.join(side("a"), ["group_a", "root_a"]).join(side("b"), ["group_b", "root_b"]).select("a", "b").union(within.select("a", "b"))
     more = _verified(texts, pairs, shingle, percent, level)
     found = components(more.union(found.selectExpr("node a", "root b")))
 
@@ -155,6 +157,30 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     return rows.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def _mixed(entries: DataFrame) -> DataFrame:
+    """Entries of shingles whose groups lie in more than one component."""
+    mixed = entries.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return entries.join(mixed.select("token"), "token")
+
+
+def _partners(shared: DataFrame, leaders: DataFrame, found: DataFrame | None, seed: int, percent: int) -> DataFrame:
+    """For each group, the leaders of a few groups in other components that share many first shingles with it.
+
+    A shingle proposes some of its groups, drawn by hashes, to all others.
+    """
+    roots = leaders.withColumn("root", F.col("leader"))
+    if found:
+        roots = leaders.join(found, F.col("leader") == F.col("node"), "left").select("group", "leader", F.coalesce("root", "leader").alias("root"))
+    entries = _mixed(shared.join(roots, "group"))
+    draws = [F.min(F.struct(F.xxhash64("group", F.lit(seed * DRAWS + i)), "leader", "root", "size")) for i in range(DRAWS)]
+    drawn = entries.groupBy("token").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
+    best = Window.partitionBy("a").orderBy(F.desc("common"), "b")
+    return (entries.join(drawn, "token").withColumn("drawn", F.explode("drawn")).where("root != drawn.root")
+            .select(F.col("leader").alias("a"), F.col("drawn.leader").alias("b"), F.col("size").alias("size_a"), F.col("drawn.size").alias("size_b"))
+            .where(_close(percent)).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")).where(_possible(percent))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= DRAWS).select("a", "b"))
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int, level) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, judged on the whole sets."""
     pairs = pairs.distinct().checkpoint()
