@@ -1,17 +1,25 @@
 """Training-data jobs over the `documents` table: functions of (spark, input folder).
 
 Each applies one operator to the whole table and returns its result as ids,
-counts and digests. The operators themselves take DataFrames.
+counts and digests. The operators themselves take DataFrames. The vocabulary
+files of public tokenizers lie in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.llm.fingerprints import fingerprint_documents
+from panelcast.llm.mixing import mix_sources, word_count
 from panelcast.llm.near_duplicates import similar_components
+from panelcast.llm.packing import pack_documents
 from panelcast.llm.quality import score_quality
 from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.secrets import scan_secrets
+from panelcast.llm.tokens import count_tokens
+from panelcast.sources.stages import checkpoint_root
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +44,24 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one has."""
     return remove_repeats(documents(spark, folder)).drop("kept")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether it exceeds a context of 512."""
+    return count_tokens(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return pack_documents(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
+    checkpoint_root(spark)
+    return mix_sources(documents(spark, folder).select("doc_id", "source", word_count().alias("size")).checkpoint())
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    return fingerprint_documents(documents(spark, folder))
