@@ -10,11 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.llm.fingerprints import fingerprint_documents
+from panelcast.llm.language import identify_languages
 from panelcast.llm.mixing import mix_sources, word_count
 from panelcast.llm.near_duplicates import similar_components
 from panelcast.llm.packing import pack_documents
+from panelcast.llm.personal_data import scan_personal_data
 from panelcast.llm.quality import score_quality
 from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.secrets import scan_secrets
@@ -65,3 +68,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they are."""
     return fingerprint_documents(documents(spark, folder))
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    return scan_personal_data(documents(spark, folder))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the others are marked as held out."""
+    rows = documents(spark, folder).withColumn("fold", F.crc32(F.col("doc_id").cast("string")) % 3)
+    texts = rows.select("doc_id", "text", F.coalesce(F.col("fold") == 1, F.lit(False)).alias("held_out"))
+    return identify_languages(texts, rows.where("fold != 1")).drop("text")
