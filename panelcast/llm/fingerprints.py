@@ -9,6 +9,8 @@ allow a likeness worth reporting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,21 @@ ANCHORS = ("the of and to in is was that it for on with as by be at this are fro
 CHAIN = 2
 
 
+def _anchor_pattern() -> str:
+    """A blank and a common word. Longer words are passed over at once, the others told by their first letter."""
+    rests: dict[str, list[str]] = {}
+    for word in dict.fromkeys(ANCHORS):
+        rests.setdefault(word[0], []).append(word[1:])
+    words = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items())
+    return rf" (?=[^ ]{{1,{max(map(len, ANCHORS))}}} )(?:{words})(?= )"
+
+
 def marks(text: Column) -> Column:
     """The sorted hashes of a text's chains; a text without a chain has one for itself."""
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    after = F.split(plain, f" (?:(?:{'|'.join(dict.fromkeys(ANCHORS))}) )+")
-    after = F.slice(after, F.lit(2), F.size(after))
-    whole = F.filter(after, lambda x: F.substring_index(x, " ", CHAIN - 1) != F.trim(x))
+    after = F.split(plain, _anchor_pattern())
+    after = F.transform(F.slice(after, F.lit(2), F.size(after)), F.trim)
+    whole = F.filter(after, lambda x: F.substring_index(x, " ", CHAIN - 1) != x)
     chains = F.array_sort(F.array_distinct(F.transform(whole, lambda x: F.hash(F.substring_index(x, " ", CHAIN)))))
     return F.when(F.size(chains) > 0, chains).otherwise(F.array(F.hash(text)))
 
@@ -38,26 +49,28 @@ def likeness(a: Column, b: Column, least: float = 0.02) -> Column:
     return F.when(short < least * long, 0.0).otherwise(common / (F.size(a) + F.size(b) - common))
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add `next`, the given columns of the next row in descending order of the key; after the last comes the first.
+def with_next(rows: DataFrame, key: str, text: str, add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add `next`, the next row in descending order of the key; after the last comes the first.
 
     Rows are dealt into ranges of the key, and the next row is looked up
     within a range; only the first row of each range is sent to the one before.
-    Equal keys follow in the order of a hash of the columns, missing keys last.
+    Equal keys follow in the order of a hash of the text, missing keys last.
+    `add` makes further columns, which both the row and the next one get.
     """
     count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.approxQuantile(key, [i / count for i in range(1, count)], 0.1 / count)))
-    tie = F.xxhash64(*columns)
     bounds = F.array(*(F.lit(int(x)) for x in cuts)) if cuts else F.array().cast("array<bigint>")
-    rows = rows.withColumn("_range", F.coalesce(F.size(F.filter(bounds, lambda x: x <= F.col(key))), F.lit(-1))).withColumn("_tie", tie)
-    rows = rows.withColumn("_range", F.when(F.col(key).isNull(), -1).otherwise(F.col("_range")))
+    place = F.when(F.col(key).isNull(), -1).otherwise(F.size(F.filter(bounds, lambda x: x <= F.col(key))))
+    rows = rows.withColumn("_range", place).withColumn("_tie", F.xxhash64(text))
+    full = add(rows)
+    columns = [c for c in full.columns if c not in ("_range", "_tie")]
     order = Window.partitionBy("_range").orderBy(F.desc_nulls_last(key), "_tie")
-    inside = rows.withColumn("next", F.lead(F.struct(*columns)).over(order))
+    inside = full.withColumn("next", F.lead(F.struct(*columns)).over(order))
 
     heads = rows.groupBy("_range").agg(F.min(F.struct((-F.col(key)).alias("k"), "_tie")).alias("head"))
-    firsts = (rows.join(F.broadcast(heads.select(F.col("_range").alias("_of"), "head")),  # a row for each range
-                        (F.col("_range") == F.col("_of")) & (F.col("_tie") == F.col("head._tie")) & F.col(key).eqNullSafe(-F.col("head.k")))
-              .dropDuplicates(["_range"]).select("_range", F.struct(*columns).alias("first")))
+    firsts = rows.join(F.broadcast(heads.select(F.col("_range").alias("_of"), "head")),  # a row for each range
+                       (F.col("_range") == F.col("_of")) & (F.col("_tie") == F.col("head._tie")) & F.col(key).eqNullSafe(-F.col("head.k")))
+    firsts = add(firsts.dropDuplicates(["_range"])).select("_range", F.struct(*columns).alias("first"))
     ranges = Window.orderBy(F.desc("_range"))
     after = (heads.select("_range").withColumn("_from", F.lead("_range").over(ranges))
              .withColumn("_from", F.coalesce("_from", F.max("_range").over(Window.partitionBy())))
@@ -75,7 +88,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     the first. Null text is empty. One row for each input row.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("marks", marks(F.col("text"))), "doc_id", ["text", "marks"])
+    rows = with_next(texts, "doc_id", "text", lambda x: x.withColumn("marks", marks(F.col("text"))))
     size = F.length("text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.left("text", size - third), F.left(F.col("next.text"), third))
