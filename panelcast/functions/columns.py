@@ -135,7 +135,3 @@ def null_safe_on(left, right, keys: Sequence[str]) -> Column:
 def clamp_upper(c: Column, hi) -> Column:
     """Cap at ``hi``, keeping nulls (``least`` would skip them)."""
     return F.when(c > hi, F.lit(hi)).otherwise(c)
-
-
-def floor_at(c: Column, lo) -> Column:
-    return F.when(c < lo, F.lit(lo)).otherwise(c)

@@ -50,26 +50,6 @@ def first_non_null(c: str, order: Column | None = None, alias: str | None = None
     return agg.alias(alias or c)
 
 
-def union_all(dfs: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Stack by column name, keeping duplicates."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=allow_missing)
-    return out
-
-
-def union_prefer(primary: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All primary rows, plus fallback rows whose key the primary lacks."""
-    missing = fallback.join(primary.select(*keys).distinct(), list(keys), "left_anti")
-    return primary.unionByName(missing, allowMissingColumns=True)
-
-
-def join_marker(df: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean column: is the row's key among ``members``?"""
-    m = members.select(key).distinct().withColumn(flag, F.lit(True))
-    return df.join(m, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def join_nearest(targets: DataFrame, donors: DataFrame, by: Sequence[str], on: str,
                  donor_cols: Sequence[str]) -> DataFrame:
     """For each target row, every donor of the same ``by`` group nearest in ``on``.
@@ -115,12 +95,4 @@ def join_nearest(targets: DataFrame, donors: DataFrame, by: Sequence[str], on: s
     return out.drop("__tid", "__v", "__dv")
 
 
-def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group by ``order``; planned as a group limit."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-__all__ = ["join_null_safe", "first_non_null", "union_all", "union_prefer", "join_marker",
-           "join_nearest", "top_k_per_group", "null_safe_on"]
+__all__ = ["join_null_safe", "first_non_null", "join_nearest", "null_safe_on"]

@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 from panelcast.operators.relational import join_null_safe
 from panelcast.sources.stages import checkpoint_root
 
-# Distinct values up to which one task may merge the percentile counters.
-SINGLE_TASK_DISTINCT = 1_000_000
-
-
 def _value_counts(df: DataFrame, c: str, weight: str | None) -> DataFrame:
     """Distinct non-null values with their total frequency (null or non-positive
     frequencies are skipped). Combined map-side, so a value repeated in a large
@@ -52,8 +48,8 @@ def _interpolate(total: int, probs: Sequence[float], value_at) -> list[float]:
     return out
 
 
-def _ranked_percentiles(vals: DataFrame, probs: Sequence[float]) -> list[float | None]:
-    """Order statistics of many distinct values without gathering them.
+def exact_percentiles(df: DataFrame, c: str, probs: Sequence[float], weight: str | None = None) -> list[float | None]:
+    """Interpolated percentiles of ``c`` (nulls skipped), optionally frequency-weighted.
 
     The value counts are range-partitioned on the value and written to the
     checkpoint folder (so every later pass sees the same partitions, even
@@ -62,8 +58,9 @@ def _ranked_percentiles(vals: DataFrame, probs: Sequence[float]) -> list[float |
     then sorted with a running sum, and only the rows at those ranks reach the
     driver.
     """
-    spark = vals.sparkSession
+    spark = df.sparkSession
     checkpoint_root(spark)
+    vals = _value_counts(df, c, weight)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = vals.repartitionByRange(n, "v").withColumn("part", F.spark_partition_id()).checkpoint()
     totals = sorted((r["part"], int(r["w"])) for r in
@@ -95,24 +92,6 @@ def _ranked_percentiles(vals: DataFrame, probs: Sequence[float]) -> list[float |
     return _interpolate(total, probs, value_at)
 
 
-def exact_percentiles(df: DataFrame, c: str, probs: Sequence[float], weight: str | None = None,
-                      single_task_limit: int = SINGLE_TASK_DISTINCT) -> list[float | None]:
-    """Interpolated percentiles of ``c`` (nulls skipped), optionally frequency-weighted.
-
-    With at most ``single_task_limit`` distinct values the counters are merged
-    by Spark's ``percentile`` in one task (a proven bound); above it the
-    order statistics are found by ``_ranked_percentiles``. Both give the same
-    values.
-    """
-    vals = _value_counts(df, c, weight)
-    if vals.count() > single_task_limit:
-        return _ranked_percentiles(vals, probs)
-    args = [F.col("v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("w")]
-    row = vals.agg(F.percentile(*args).alias("q")).first()
-    q = row["q"] if row is not None else None
-    return list(q) if q is not None else [None] * len(probs)
-
-
 def approx_percentiles(df: DataFrame, c: str, probs: Sequence[float], accuracy: int = 10000,
                        ) -> list[float | None]:
     """Percentiles within a rank error of ``1 / accuracy`` of the row count."""
@@ -121,21 +100,6 @@ def approx_percentiles(df: DataFrame, c: str, probs: Sequence[float], accuracy:
     return list(q) if q is not None else [None] * len(probs)
 
 
-def mean_between(df: DataFrame, c: str, lo: float | None, hi: float | None) -> float | None:
-    """Mean of the values in ``[lo, hi]``, both inclusive; null if there are none."""
-    if lo is None or hi is None:
-        return None
-    x = F.col(c)
-    return df.agg(F.avg(F.when((x >= lo) & (x <= hi), x)).alias("m")).first()["m"]
-
-
-def average_rank(keys: Sequence[str], c: str) -> Column:
-    """Mid-rank of ``c`` within ``keys`` as a window (one task per group)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(c))
-    ties = Window.partitionBy(*keys, c)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-
-
 def average_ranks(df: DataFrame, keys: Sequence[str], c: str, out: str) -> DataFrame:
     """Mid-rank of every distinct ``c`` within its ``keys`` group, split across tasks.
 

@@ -30,6 +30,10 @@ from panelcast.sources.stages import (
 from panelcast.sources.tables import SCHEMAS, Tables
 
 
+#: Raised with every change to what a stage holds, so that stages of older code are not taken up.
+STAGE_VERSION = 2
+
+
 class Pipeline:
     def __init__(self, spark: SparkSession, input_root: str, cfg: ProjectionConfig = DEFAULT_CONFIG,
                  store_root: str | None = None):
@@ -37,7 +41,7 @@ class Pipeline:
         self.t = Tables(spark, input_root)
         self.cfg = cfg
         if store_root is None:
-            fp = input_fingerprint(spark, [self.t.path(n) for n in sorted(SCHEMAS)], cfg)
+            fp = input_fingerprint(spark, [self.t.path(n) for n in sorted(SCHEMAS)], (cfg, STAGE_VERSION))
             store_root = f"{checkpoint_root(spark)}/panelcast/{fp}"
         else:
             checkpoint_root(spark)
@@ -230,16 +234,25 @@ class Pipeline:
         self.priced()
         out = self.national_delivery()
         city = self.city_delivery()
-        reports = f"{self.store.root}/reports"
-        self._report("city_delivery", city, R.delivery_order(self.cfg, ["province", "city"]), reports)
-        self._report("national_delivery", out, R.delivery_order(self.cfg, []), reports)
-        self._report("projection_rate", self.projection_rate(), V.RATE_KEY, reports)
-        self._report("audit_extract", self.audit(), ["market", "pack_id", "quarter"], reports)
-        self._report("delivery_review", self.delivery_review(), ["market", "pack_id", "quarter"], reports)
-        self._report("history", self.history(), V.HISTORY_KEY, reports)
+        self._report("city_delivery", city, R.delivery_order(self.cfg, ["province", "city"]))
+        self._report("national_delivery", out, R.delivery_order(self.cfg, []))
+        self.export_projection_rate()
+        self.export_audit()
+        self._report("delivery_review", self.delivery_review(), ["market", "pack_id", "quarter"])
+        self._report("history", self.history(), V.HISTORY_KEY)
         return out
 
-    def _report(self, name: str, df: DataFrame, order, root: str) -> None:
-        path = f"{root}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            write_report(df, path, order)
+    def export_audit(self) -> DataFrame:
+        return self._report("audit_extract", self.audit(), ["market", "pack_id", "quarter"])
+
+    def export_projection_rate(self) -> DataFrame:
+        return self._report("projection_rate", self.projection_rate(), V.RATE_KEY)
+
+    def report_path(self, name: str) -> str:
+        return f"{self.store.root}/reports/{name}"
+
+    def _report(self, name: str, df: DataFrame, order) -> DataFrame:
+        """Write a report as CSV unless it is there; returns its rows."""
+        if not path_exists(self.spark, f"{self.report_path(name)}/_SUCCESS"):
+            write_report(df, self.report_path(name), order)
+        return df

@@ -19,14 +19,10 @@ from panelcast.plans.run import Pipeline
 from panelcast.sources.tables import Tables
 from panelcast.streaming.ingest import incremental_panel
 
-_PIPELINES: dict[tuple[int, str], Pipeline] = {}
-
 
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
-    key = (id(spark), root)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline(spark, root)
-    return _PIPELINES[key]
+    """A run over the folder as it is now; stages written for the same inputs are taken up."""
+    return Pipeline(spark, root)
 
 
 # -- master data and code maps ------------------------------------------------
@@ -338,8 +334,8 @@ def city_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The external audit as rows per market, pack and quarter."""
-    return pipeline(spark, root).audit()
+    """The external audit as rows per market, pack and quarter, also exported as CSV."""
+    return pipeline(spark, root).export_audit()
 
 
 def delivery_review(spark: SparkSession, root: str) -> DataFrame:
@@ -353,8 +349,8 @@ def merge_prior_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def projection_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Projected over raw sales per quarter, city and product."""
-    return pipeline(spark, root).projection_rate()
+    """Projected over raw sales per quarter, city and product, also exported as CSV."""
+    return pipeline(spark, root).export_projection_rate()
 
 
 def full_projection_run(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -92,9 +93,9 @@ class StageStore:
         """Return the stage's rows, building and writing them only if not yet done."""
         if not self.done(name):
             df = build()
-            schema = df.schema
+            # First the schema: a stage counts as done once its data is complete.
+            self._write_schema(name, df.schema)
             write_stage(df, self.path(name), partition_by)
-            self._write_schema(name, schema)
         return self.read(name)
 
     def _write_schema(self, name: str, schema: T.StructType) -> None:
@@ -131,7 +132,10 @@ def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Export a report as CSV with a header, globally sorted by ``order_by``.
 
-    The sort is a range-partitioned sort, so the part files are in key order.
+    The sort is a range-partitioned sort, so the part files are in key order; nulls come last.
+    Blanks at the ends of texts are kept.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    keys = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_by]
+    out = df.orderBy(*keys) if keys else df
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

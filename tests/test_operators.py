@@ -41,18 +41,17 @@ def test_ranked_percentiles_equal_brute_force_with_a_hot_value_and_weights(spark
     vals = [1.0] * 400 + [round(rng.uniform(-5, 20), 1) for _ in range(800)] + [None] * 7
     df = spark.createDataFrame([(v,) for v in vals], "g double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_percentiles(df, "g", probs, single_task_limit=0)
-    single = exact_percentiles(df, "g", probs)
+    got = exact_percentiles(df, "g", probs)
     clean = [v for v in vals if v is not None]
-    for p, a, b in zip(probs, got, single):
-        assert math.isclose(a, _brute_percentile(clean, p), abs_tol=1e-12) and math.isclose(a, b, abs_tol=1e-12)
+    for p, a in zip(probs, got):
+        assert math.isclose(a, _brute_percentile(clean, p), abs_tol=1e-12)
     rows = [(float(i % 13), i % 4) for i in range(200)] + [(99.0, None), (50.0, 0)]
     wdf = spark.createDataFrame(rows, "g double, n int")
     expanded = [g for g, n in rows if n for _ in range(n)]
-    got = exact_percentiles(wdf, "g", [0.1, 0.9], weight="n", single_task_limit=0)
+    got = exact_percentiles(wdf, "g", [0.1, 0.9], weight="n")
     assert got == [_brute_percentile(expanded, 0.1), _brute_percentile(expanded, 0.9)]
     empty = spark.createDataFrame([(None,)], "g double")
-    assert exact_percentiles(empty, "g", [0.5], single_task_limit=0) == [None]
+    assert exact_percentiles(empty, "g", [0.5]) == [None]
 
 
 def test_spearman_average_ranks_and_constant_side(spark):
