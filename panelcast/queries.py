@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.plans import conform as C
 from panelcast.plans import impute as I
 from panelcast.plans import project as J
-from panelcast.plans.run import Pipeline
+from panelcast.plans.run import Pipeline, incremental_state
 from panelcast.sources.tables import Tables
 from panelcast.streaming.ingest import incremental_panel
 
@@ -114,9 +114,11 @@ def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The panel maintained from the feeds read as streams, by upsert per cell."""
-    p = pipeline(spark, root)
-    return incremental_panel(spark, root, f"{p.store.root}/incremental")
+    """The panel maintained from the feeds read as streams, by upsert per cell.
+
+    Its state belongs to the folder, whatever files lie there, so a later call merges new files only.
+    """
+    return incremental_panel(spark, root, incremental_state(spark, root))
 
 
 # -- impute -----------------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 The sales drop folder is read as a file stream with its declared schema,
 one file per micro-batch in arrival order; the single-city feed follows as
-its own stream. Each micro-batch is merged by ``foreachBatch``.
+its own stream, in one batch. Each micro-batch is merged by ``foreachBatch``.
+A delivery is a new file: a file that changes after it was read is not read again.
 
 The panel is built only from sums and minimums (cell sums, and the smallest
 non-null geography per facility and descriptor per pack), and both merge:
@@ -20,7 +21,8 @@ and the panel is their join. A batch:
 1. takes its distinct cleaned sales (the same de-duplication key as the
    batch conform) and anti-joins them against the keys already merged for
    the same months only, so copies and re-deliveries, however late, count
-   once;
+   once; sales of a facility that the universe does not list yet are set
+   aside and merged once it is listed;
 2. resolves and enriches the new sales (market packs only);
 3. rewrites only the months it touched: each such month's latest cells are
    merged with the batch's cell sums into a new version of that month, so a
@@ -32,11 +34,11 @@ and the panel is their join. A batch:
 A batch's work grows with the months it touches, not with the whole panel.
 
 Progress: the stream's checkpoint records which files were merged. Each
-batch writes under a new sequence number and finishes by writing a commit
-marker; readers see committed versions only. A batch that fails before its
-marker is run again under the same number and overwrites its partial
-output; a batch replayed after its marker finds no new keys and changes
-nothing. Older versions stay until an operator compacts them.
+attempt at a batch claims a sequence number that was never used before, writes
+under it and finishes by writing a commit marker; readers see committed
+versions only. What a failed attempt has written is therefore never read,
+whichever feed is merged next. A batch replayed after its marker finds no new
+keys and changes nothing. Older versions stay until an operator compacts them.
 
 Once every row has been read, the panel equals the batch ``consolidate_panel``
 over the same tables.
@@ -86,16 +88,28 @@ class PanelMerger:
                                          tables.pack_molecules, cfg)
 
     # -- versions -------------------------------------------------------------
-    def committed(self) -> list[int]:
-        fs, p = _hadoop_fs(self.spark, f"{self.root}/commits")
+    def _marked(self, kind: str) -> list[int]:
+        fs, p = _hadoop_fs(self.spark, f"{self.root}/{kind}")
         if not fs.exists(p):
             return []
         return sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(p)
                       if st.getPath().getName().startswith("seq="))
 
+    def _mark(self, kind: str, seq: int) -> None:
+        fs, p = _hadoop_fs(self.spark, f"{self.root}/{kind}/seq={seq}")
+        fs.create(p, False).close()
+
+    def committed(self) -> list[int]:
+        return self._marked("commits")
+
     def _commit(self, seq: int) -> None:
-        fs, p = _hadoop_fs(self.spark, f"{self.root}/commits/seq={seq}")
-        fs.create(p, True).close()
+        self._mark("commits", seq)
+
+    def _claim(self) -> int:
+        """A sequence number that no attempt has used, failed ones included."""
+        seq = max([*self._marked("attempts"), *self.committed()], default=-1) + 1
+        self._mark("attempts", seq)
+        return seq
 
     def _folders(self, pattern: str, seqs: set[int]) -> list[tuple[int, str | None, str]]:
         """(seq, month, path) of the written folders matching ``pattern`` among ``seqs``."""
@@ -146,8 +160,16 @@ class PanelMerger:
         (w.partitionBy("part_month") if by_month else w).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def _listed(self, feed: str, keys: DataFrame, how: str) -> DataFrame:
+        """The keys whose facility the universe lists (left_semi) or does not list (left_anti)."""
+        names = ["province", "city", "name"] if feed == "city" else ["province", "city", "district", "name"]
+        return join_null_safe(keys, self.crosswalk.select(*names), names, how)
+
     def _fresh_keys(self, feed: str, keys: DataFrame, seq: int, done: set[int]) -> DataFrame:
-        """The batch's keys not merged before, looking only at the months they fall in."""
+        """The batch's keys not merged before, looking only at the months they fall in.
+
+        Those of unlisted facilities are set aside and do not count as merged.
+        """
         key_cols = C.CITY_DEDUP_KEY if feed == "city" else ["folder", *C.SALES_DEDUP_KEY]
         keys = keys.select(*keys.columns).distinct()
         # A bounded list: the calendar months of one delivered file.
@@ -156,14 +178,35 @@ class PanelMerger:
                 if month in months]
         schema = T.StructType([keys.schema[c] for c in keys.columns])
         old = self._read(seen, schema)
-        fresh = join_null_safe(keys, old.select(*key_cols), key_cols, "left_anti")
+        self._write(self._listed(feed, keys, "left_anti"), f"{self.root}/waiting_{feed}/seq={seq}")
+        fresh = join_null_safe(self._listed(feed, keys, "left_semi"), old.select(*key_cols), key_cols, "left_anti")
         return self._write(fresh, f"{self.root}/keys_{feed}/seq={seq}", by_month=True)
 
-    def merge(self, keys_by_feed: dict[str, DataFrame]) -> int:
-        """Merge one batch of distinct sale keys, per feed tag; return its sequence number."""
+    def merge_waiting(self) -> int | None:
+        """Merge the sales set aside whose facility is listed by now.
+
+        Those still without one are set aside anew, so a later call reads only
+        from this one on. Returns the sequence number, or None if nothing is ready.
+        """
         done = self.committed()
-        seq = (done[-1] + 1) if done else 0
-        done_set = set(done)
+        last = max(set(self._marked("retries")) & set(done), default=0)
+        since = {s for s in done if s >= last}
+        waiting = {}
+        for feed in ("sales", "city"):
+            paths = [path for _, _, path in self._folders(f"waiting_{feed}/seq=*", since)]
+            if paths:
+                waiting[feed] = self.spark.read.parquet(*paths)
+        if all(self._listed(feed, keys, "left_semi").isEmpty() for feed, keys in waiting.items()):
+            return None
+        return self.merge(waiting, retry=True)
+
+    def merge(self, keys_by_feed: dict[str, DataFrame], retry: bool = False) -> int:
+        """Merge one batch of distinct sale keys, per feed tag; return its sequence number.
+
+        ``retry`` says that the batch holds all sales set aside so far.
+        """
+        done_set = set(self.committed())
+        seq = self._claim()
         new_rows = None
         for feed, keys in keys_by_feed.items():
             fresh = self._fresh_keys(feed, keys, seq, done_set)
@@ -191,17 +234,21 @@ class PanelMerger:
                 new = rows.select(key, *cols)
                 table = (old.unionByName(new).groupBy(key).agg(*[first_non_null(c) for c in cols]))
                 self._write(table.select(*schema.fieldNames()), f"{self.root}/{name}/seq={seq}")
+        if retry:
+            self._mark("retries", seq)
         self._commit(seq)
         return seq
 
 
-def _file_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stream of the table's files, oldest first, one file per micro-batch.
+def _file_stream(spark: SparkSession, path: str, name: str, files: int | None) -> DataFrame:
+    """A stream of the table's files, oldest first, ``files`` per micro-batch or all in one.
 
     A table stored as a folder is streamed as is; a table stored as a single
     file is streamed from its folder, filtered to its file name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
     fs, p = _hadoop_fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
@@ -220,12 +267,13 @@ def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
     def city_batch(df: DataFrame, batch_id: int) -> None:
         merger.merge({"city": C.city_keys(df, cfg)})
 
-    for name, fn in (("sales_feed", sales_batch), ("city_feed", city_batch)):
-        stream = _file_stream(spark, t.path(name), name)
+    for name, fn, files in (("sales_feed", sales_batch, 1), ("city_feed", city_batch, None)):
+        stream = _file_stream(spark, t.path(name), name, files)
         q = (stream.writeStream.foreachBatch(fn)
              .option("checkpointLocation", f"{state_root}/checkpoints/{name}")
              .trigger(availableNow=True).start())
         q.awaitTermination()
+    merger.merge_waiting()
     panel = merger.latest_panel()
     if panel is None:
         raise RuntimeError("no feed rows were merged")
