@@ -13,7 +13,6 @@ and the configuration, so changed inputs never reuse stale stages.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +34,6 @@ from panelcast.sources.tables import SCHEMAS, Tables
 STAGE_VERSION = 2
 
 
-def incremental_state(spark: SparkSession, input_root: str, cfg: ProjectionConfig = DEFAULT_CONFIG) -> str:
-    """Where the streaming panel of an input folder keeps its state, for one configuration."""
-    key = hashlib.sha256(repr((input_root.rstrip("/"), cfg, STAGE_VERSION)).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/panelcast/incremental-{key}"
-
-
 class Pipeline:
     def __init__(self, spark: SparkSession, input_root: str, cfg: ProjectionConfig = DEFAULT_CONFIG,
                  store_root: str | None = None):
