@@ -8,10 +8,13 @@ and position, and what passes is expanded to its members and verified on their
 whole sets.
 
 Only the components of the links are asked for, so links inside a component
-already found need no check. In two rounds each group is verified against a few
-others of other components; then every pair that still lies in two components is.
-A large group of copies costs a few checks for each copy, not one for each pair,
-and no link between two components is missed.
+already found need no check. First each group is verified against a few others,
+which gathers near copies around common centres. What may still link two
+components is then found between these clusters: as Jaccard distances obey the
+triangle inequality, clusters with distant centres have no link. Of the others,
+the members of one are checked against blocks of the other's. A large group of
+copies costs a few checks for each copy, not a row for each pair, and no link
+between two components is missed.
 """
 
 from __future__ import annotations
@@ -23,15 +26,17 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import components
 from panelcast.llm.tables import has, slot_counts, slots_seen
-from panelcast.llm.words import NO_ID, blocks, mix, window_starts, windows, words_of
+from panelcast.llm.words import blocks, mix, window_starts, windows, words_of
 from panelcast.sources.stages import checkpoint_root
 
 #: Hashed counts that put rare shingles first: 2 MB.
 ORDER_SLOTS = 1 << 18
 #: Hashed set of the documents whose whole sets are compared: 8 MB.
 WANTED_SLOTS = 1 << 26
-#: Rounds in which each group is verified against a few others, before all remaining pairs are.
-ROUNDS, DRAWS = 2, 6
+#: A shingle proposes so many of its groups to the others, and each group is verified against the best few.
+DRAWS, TRIED = 6, 3
+#: Shingles of a block of sets that one task compares with another block: 16 MB.
+BLOCK_SHINGLES = 1 << 21
 
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +116,7 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
                 ["doc_id", "n_shingles", "node", "group"])
 
     described = documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, group long").checkpoint()
-    members = described.where("node is not null").select("node", "group").distinct()
+    members = described.where("node is not null").select("node", "group", F.col("n_shingles").alias("size")).distinct()
 
     def first_shingles(batches):
         for batch in blocks(batches):
@@ -132,64 +137,79 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
               .where("low != high").select("token", "group", "size").distinct().checkpoint())
     leaders = members.groupBy("group").agg(F.min("node").alias("leader"))
     pairs = members.join(leaders, "group").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    found = None
-    for seed in range(ROUNDS):
-        pairs = pairs.union(_partners(shared, leaders, found, seed, percent))
-        links = _verified(texts, pairs, shingle, percent, level)
-        found = components(links.union(found.selectExpr("node a", "root b")) if found else links)
-        pairs = pairs.limit(0)
-
-    # What is left: groups, or members of one group, in different components.
-    placed = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    entries = _mixed(shared.join(placed.select("group", "root").distinct(), "group")).checkpoint()
-    side = lambda x: entries.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "root")))
-    across = (side("a").join(side("b"), "token").where("root_a < root_b").where(_close(percent))
-              .groupBy("group_a", "root_a", "size_a", "group_b", "root_b", "size_b").agg(F.count("*").alias("common"))
-              .where(_possible(percent)).select("group_a", "root_a", "group_b", "root_b"))
-    side = lambda x: placed.select(F.col("group").alias(f"group_{x}"), F.col("root").alias(f"root_{x}"), F.col("node").alias(x))
-    within = side("a").join(side("b"), F.col("group_a") == F.col("group_b")).where("root_a < root_b")
-    pairs = across.join(side("a"), ["group_a", "root_a"]).join(side("b"), ["group_b", "root_b"]).select("a", "b").union(within.select("a", "b"))
-    more = _verified(texts, pairs, shingle, percent, level)
-    found = components(more.union(found.selectExpr("node a", "root b")))
+    sets = lambda nodes: _whole_sets(texts, nodes, shingle, level)
+    links = _compared(sets, pairs.union(_partners(shared, leaders, percent))).where(_alike(F.lit(percent))).select("a", "b").checkpoint()
+    found = components(links)
+    placed = _clusters(members, links, found).checkpoint()
+
+    near = F.greatest(F.lit(0), 100 - (100 - percent) * (1 + F.col("wide_a").cast("int") + F.col("wide_b").cast("int")))
+    close = (_compared(sets, _cluster_pairs(shared, placed, percent)).where(_alike(near))
+             .select("a", "b", (F.col("wide_a") | F.col("wide_b")).alias("wide"), _alike(F.lit(percent)).alias("linked")).checkpoint())
+    found = components(close.where("linked").select("a", "b").union(found.select("node", "root")))
+    root = lambda x: found.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
+    unclear = (close.where("wide and not linked").join(root("a"), "a", "left").join(root("b"), "b", "left")
+               .where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b").checkpoint())
+    if not unclear.isEmpty():
+        found = components(_links_of_members(sets, unclear, placed, percent).union(found.select("node", "root")))
 
     rows = described.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
-def _mixed(entries: DataFrame) -> DataFrame:
-    """Entries of shingles whose groups lie in more than one component."""
-    mixed = entries.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return entries.join(mixed.select("token"), "token")
-
-
-def _partners(shared: DataFrame, leaders: DataFrame, found: DataFrame | None, seed: int, percent: int) -> DataFrame:
-    """For each group, the leaders of a few groups in other components that share many first shingles with it.
+def _partners(shared: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """For each group, the leaders of a few groups that share many first shingles with it.
 
     A shingle proposes some of its groups, drawn by hashes, to all others.
     """
-    roots = leaders.withColumn("root", F.col("leader"))
-    if found:
-        roots = leaders.join(found, F.col("leader") == F.col("node"), "left").select("group", "leader", F.coalesce("root", "leader").alias("root"))
-    entries = _mixed(shared.join(roots, "group"))
-    draws = [F.min(F.struct(F.xxhash64("group", F.lit(seed * DRAWS + i)), "leader", "root", "size")) for i in range(DRAWS)]
+    entries = shared.join(leaders, "group")
+    draws = [F.min(F.struct(F.xxhash64("group", F.lit(i)), "leader", "size")) for i in range(DRAWS)]
     drawn = entries.groupBy("token").agg(F.array_distinct(F.array(*draws)).alias("drawn"))
     best = Window.partitionBy("a").orderBy(F.desc("common"), "b")
-    return (entries.join(drawn, "token").withColumn("drawn", F.explode("drawn")).where("root != drawn.root")
+    return (entries.join(drawn, "token").withColumn("drawn", F.explode("drawn")).where("leader != drawn.leader")
             .select(F.col("leader").alias("a"), F.col("drawn.leader").alias("b"), F.col("size").alias("size_a"), F.col("drawn.size").alias("size_b"))
             .where(_close(percent)).groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")).where(_possible(percent))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= DRAWS).select("a", "b"))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= TRIED).select("a", "b"))
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int, level) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, judged on the whole sets."""
-    pairs = pairs.distinct().checkpoint()
+def _clusters(members: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
+    """Each set with its component and a centre: itself or the set with most links among those it links with.
 
-    def nodes(batches):
+    `wide` says whether the centre has other sets around it.
+    """
+    ends = links.union(links.select("b", "a"))
+    ends = ends.union(ends.select("a", "a")).distinct()
+    degree = ends.groupBy("b").agg(F.count("*").alias("degree"))
+    centres = ends.join(degree, "b").groupBy(F.col("a").alias("node")).agg(F.max(F.struct("degree", "b"))["b"].alias("centre"))
+    placed = (members.join(found, "node", "left").join(centres, "node", "left")
+              .select("node", "group", "size", F.coalesce("root", "node").alias("root"), F.coalesce("centre", "node").alias("centre")))
+    return placed.join(placed.groupBy("centre").agg(F.max(F.expr("node != centre")).alias("wide")), "centre")
+
+
+def _cluster_pairs(shared: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Centres (a, b) of clusters in different components with members that share first shingles or a group."""
+    cluster = ["centre", "root", "wide"]
+    entries = (shared.join(placed.select("group", *cluster).distinct(), "group").select("token", F.lit(False).alias("same_group"), *cluster, "size")
+               .union(placed.select("group", F.lit(True), *cluster, "size"))
+               .groupBy("token", "same_group", *cluster).agg(F.min("size").alias("low"), F.max("size").alias("high")))
+    key = ["token", "same_group"]
+    mixed = entries.groupBy(*key).agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first != last")
+    entries = entries.join(mixed.select(*key), key).checkpoint()
+    side = lambda x: entries.select(*key, F.col("centre").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("root", "wide", "low", "high")))
+    return (side("a").join(side("b"), key).where("root_a < root_b")
+            .where((percent * F.col("low_a") <= 100 * F.col("high_b")) & (percent * F.col("low_b") <= 100 * F.col("high_a")))
+            .groupBy("a", "b", "wide_a", "wide_b")
+            .agg(F.count("*").alias("common"), F.max("same_group").alias("same_group"), F.min("low_a").alias("size_a"), F.min("low_b").alias("size_b"))
+            .where(F.col("same_group") | F.col("wide_a") | F.col("wide_b") | _possible(percent)).select("a", "b", "wide_a", "wide_b"))
+
+
+def _whole_sets(texts: DataFrame, nodes: DataFrame, shingle: int, level) -> DataFrame:
+    """The whole sets (node, tokens) of at least the given nodes, each once."""
+    def slots(batches):
         for batch in batches:
-            yield np.concatenate([np.asarray(batch[c]) for c in ("a", "b")]).view(np.uint64) % np.uint64(WANTED_SLOTS)
+            yield np.asarray(batch["node"]).view(np.uint64) % np.uint64(WANTED_SLOTS)
 
-    wanted = texts.sparkSession.sparkContext.broadcast(slots_seen(pairs, nodes, WANTED_SLOTS, 1))
+    wanted = texts.sparkSession.sparkContext.broadcast(slots_seen(nodes.select("node"), slots, WANTED_SLOTS, 1))
 
     def whole(batches):
         for batch in blocks(batches):
@@ -199,8 +219,65 @@ def _verified(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int, le
             if found:
                 yield pa.RecordBatch.from_pydict({"node": pa.array(list(found), pa.int64()), "tokens": pa.array(list(found.values()), pa.list_(pa.int64()))})
 
-    sets = texts.mapInArrow(whole, "node long, tokens array<long>").dropDuplicates(["node"])
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((100 + percent) * common >= percent * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b"))
+    return texts.mapInArrow(whole, "node long, tokens array<long>").dropDuplicates(["node"])
+
+
+def _compared(sets, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their whole sets and of what these have in common."""
+    pairs = pairs.distinct().checkpoint()
+    found = sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    side = lambda x: found.select(F.col("node").alias(x), F.col("tokens").alias(f"tokens_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        *pairs.columns, F.size("tokens_a").alias("size_a"), F.size("tokens_b").alias("size_b"),
+        F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common"))
+
+
+def _alike(percent):
+    return (100 + percent) * F.col("common") >= percent * (F.col("size_a") + F.col("size_b"))
+
+
+def _links_of_members(sets, pairs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of the paired clusters: for each member of the smaller one and block of the other, one if there is any.
+
+    Both sides are cut into blocks of bounded size, so a task holds two blocks whatever the clusters' sizes.
+    """
+    weight = placed.groupBy("centre").agg(F.sum("size").alias("weight"))
+    side = lambda x: weight.select(F.col("centre").alias(x), F.struct("weight", "centre").alias(f"of_{x}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        F.least("of_a", "of_b")["centre"].alias("centre"), F.greatest("of_a", "of_b").alias("other"))
+    asked = pairs.join(placed, "centre").select("node", "size", F.col("other.centre").alias("target"), F.col("other.weight").alias("weight"))
+    cut = lambda total: F.ceil(F.col(total) / BLOCK_SHINGLES).cast("int")
+    targets = (asked.groupBy("target").agg(F.sum("size").alias("load"), F.max("weight").alias("weight"))
+               .select("target", cut("load").alias("parts"), cut("weight").alias("blocks")).checkpoint())
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    asked = asked.join(targets, "target").select("node", "target", one("parts").alias("part"), each("blocks").alias("block")).checkpoint()
+    held = (placed.join(targets, F.col("centre") == F.col("target"))
+            .select("node", "target", each("parts").alias("part"), one("blocks").alias("block")).checkpoint())
+    found = sets(asked.select("node").union(held.select("node")))
+    key = ["target", "part", "block"]
+
+    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+        links = []
+        if len(asked) and len(held):
+            held_sets = held["tokens"].combine_chunks()
+            sizes = np.asarray(held_sets.value_lengths()).astype(np.int64)
+            tokens, owner = np.asarray(held_sets.flatten()), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(tokens, kind="stable")
+            tokens, owner = tokens[order], owner[order]
+            names = np.asarray(held["node"])
+            for node, one in zip(asked["node"].to_pylist(), asked["tokens"].combine_chunks()):
+                one = np.asarray(one.values)
+                first = np.searchsorted(tokens, one)
+                count = np.searchsorted(tokens, one, "right") - first
+                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                common = np.bincount(owner[at], minlength=len(sizes))
+                linked = np.flatnonzero((100 + percent) * common >= percent * (sizes + len(one)))
+                if len(linked):
+                    links.append((node, int(names[linked[0]])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    # toDF renames the columns of each side, as both come from the same sets.
+    side = lambda rows, name: rows.join(found, "node").select(*key, "node", "tokens").toDF(*(f"{c}_{name}" for c in key), "node", "tokens")
+    grouped = lambda rows, name: side(rows, name).groupBy(*(f"{c}_{name}" for c in key))
+    return grouped(asked, "asked").cogroup(grouped(held, "held")).applyInArrow(compare, "a long, b long")
