@@ -20,8 +20,6 @@ from panelcast.llm.words import Words, blocks, mix, window_starts, windows, word
 SLOTS = 1 << 18
 #: Scores are counted in so many steps to find the threshold.
 STEPS = 1 << 16
-#: At most so many labelled documents are used; those with the smallest hashes of their ids.
-LABELLED = 100_000
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -94,7 +92,7 @@ def _scores(words: Words, ratio: np.ndarray, n: int) -> np.ndarray:
     return total / np.maximum(1, np.diff(bounds))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, n: int = 4, labelled: int = LABELLED) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, n: int = 4) -> DataFrame:
     """Judge every document by rules and by its likelihood ratio.
 
     documents has doc_id and text, labels doc_id and quality (1 good, 0 bad; a
@@ -103,38 +101,28 @@ def score_quality(documents: DataFrame, labels: DataFrame, n: int = 4, labelled:
     them in repeated windows of three) and kept, one row for each input row.
     Null text has no words. Without labels of both kinds nothing fails by score.
     """
-    known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).toPandas().sort_values("doc_id"))
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).cast("int").alias("good"))
     share = documents.sparkSession.sparkContext.broadcast
-    ids, good = share(known.doc_id.to_numpy(np.int64)), share(known.quality.to_numpy() == 1)
     texts = documents.select("doc_id", "text")
 
-    def label(batch):
-        """0 for a text without a label, 1 for a bad one, 2 for a good one."""
-        doc = batch["doc_id"].fill_null(-1).to_numpy(zero_copy_only=False)
-        if not len(ids.value):
-            return np.zeros(len(doc), np.int64)
-        at = np.minimum(np.searchsorted(ids.value, doc), len(ids.value) - 1)
-        return np.where((ids.value[at] == doc) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False), 1 + good.value[at], 0)
-
     def grams(batches):
         for batch in blocks(batches):
-            slot, bounds = _ngrams(words_of(batch["text"]), n, SLOTS)
-            yield slot
-            yield slot[np.repeat(label(batch) == 2, np.diff(bounds))] + SLOTS
+            yield _ngrams(words_of(batch["text"]), n, SLOTS)[0]
 
-    raw, target = slot_counts(texts, grams, 2 * SLOTS).reshape(2, SLOTS) + 0.5
+    raw = slot_counts(texts, grams, SLOTS) + 0.5
+    target = slot_counts(texts.join(known.where("good = 1"), "doc_id").select("text"), grams, SLOTS) + 0.5
     ratio = share(np.log(target / target.sum()) - np.log(raw / raw.sum()))
 
     def steps(batches):
         for batch in blocks(batches):
-            kind = label(batch)
-            if kind.any():
-                part = batch.filter(pa.array(kind > 0))
-                score = _scores(words_of(part["text"]), ratio.value, n)
-                yield np.clip((score + 8) * (STEPS / 16), 0, STEPS - 1).astype(np.int64) + STEPS * (kind[kind > 0] - 1)
-
-    bad, right = slot_counts(texts, steps, 2 * STEPS).reshape(2, STEPS)
+            score = _scores(words_of(batch["text"]), ratio.value, n)
+            step = np.clip((score + 8) * (STEPS / 16), 0, STEPS - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(step)], ["doc_id", "step"])
+
+    # Only ids and steps are joined here, not the texts again.
+    judged = texts.where("doc_id is not null").mapInArrow(steps, "doc_id long, step int").join(known, "doc_id")
+    slots = judged.select((F.col("step") + STEPS * F.col("good")).alias("slot"))
+    bad, right = slot_counts(slots, lambda batches: (x["slot"].to_numpy() for x in batches), 2 * STEPS).reshape(2, STEPS)
     threshold = -np.inf
     if bad.any() and right.any():
         gain = np.cumsum(bad) - np.cumsum(right)
