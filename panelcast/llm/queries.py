@@ -16,6 +16,7 @@ from panelcast.llm.fingerprints import fingerprint_documents
 from panelcast.llm.language import identify_languages
 from panelcast.llm.mixing import mix_sources, word_count
 from panelcast.llm.near_duplicates import similar_components
+from panelcast.llm.ordered_packing import pack_in_order
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.personal_data import scan_personal_data
 from panelcast.llm.quality import score_quality
@@ -80,3 +81,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     rows = documents(spark, folder).withColumn("fold", F.crc32(F.col("doc_id").cast("string")) % 3)
     texts = rows.select("doc_id", "text", F.coalesce(F.col("fold") == 1, F.lit(False)).alias("held_out"))
     return identify_languages(texts, rows.where("fold != 1")).drop("text")
+
+
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens in the table's order, cut at ends of sentences."""
+    return pack_in_order(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
