@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.alignment import align_tokenizers
 from panelcast.llm.fingerprints import fingerprint_documents
 from panelcast.llm.language import identify_languages
 from panelcast.llm.mixing import mix_sources, word_count
@@ -86,3 +87,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens in the table's order, cut at ends of sentences."""
     return pack_in_order(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary correspond in each document."""
+    models = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(documents(spark, folder), f"{models}/byte_bpe_50k.json", f"{models}/piece_bpe_32k.model")
