@@ -1,106 +1,131 @@
-"""File sources for feeds and masters delivered outside Parquet.
+"""Text files as they are delivered: any column order, headings written for people, banners.
 
-All of them read with a declared schema, never by inference, so codes stay
-text. Every reader is a distributed scan; the per-file ones (a report with a
-banner, a binary snapshot) run one task per file, which suits files of report
-size.
+All readers take a declared schema, never inference, so codes stay text. A value
+that doesn't fit its type fails the scan instead of turning into null. Null
+and empty text stay different: a null is nothing between two separators, an
+empty text a pair of quotes. Quotes, separators and line breaks inside quoted values are kept.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
+import csv
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.sources.stages import TEXT_FORMAT, hadoop_fs
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
-             ) -> DataFrame:
-    """A CSV file or folder with a header row.
+#: Tried in this order on a file's heading line.
+SEPARATORS = (",", "\t", ";", "|")
+#: What the parser may take for null besides nothing at all: a code point that is no character.
+_NO_TEXT = "\uffff"
 
-    Columns are matched by position to ``schema``; files with different
-    layouts belong in separate scans stacked with ``unionByName``.
+
+def scan_delimited(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sep: str = ",",
+                   encoding: str = "UTF-8", line_breaks: bool = False) -> DataFrame:
+    """Files with a heading line whose columns stand in the schema's order.
+
+    With ``line_breaks``, values may hold line breaks; a file is then read by one task,
+    otherwise large files are split.
     """
-    return (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-            .option("mode", "PERMISSIVE").csv(path))
+    return (spark.read.schema(schema).options(**TEXT_FORMAT, sep=sep, encoding=encoding, multiLine=line_breaks,
+                                              mode="FAILFAST", nullValue=_NO_TEXT)
+            .csv(paths if isinstance(paths, str) else list(paths)))
+
 
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write files that ``scan_delimited`` reads back unchanged."""
+    df.write.options(**TEXT_FORMAT, sep=sep, emptyValue='""').csv(path)
 
-def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str,
-                   encoding: str = "UTF-8") -> DataFrame:
-    """A delimited text master with a header row and a known separator."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("encoding", encoding).csv(path))
 
+def first_lines(spark: SparkSession, path: str, count: int = 1, encoding: str = "UTF-8") -> list[str]:
+    """The first lines of a file, without reading more of it."""
+    fs, p = hadoop_fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), encoding))
+    try:
+        lines = [reader.readLine() for _ in range(count)]
+    finally:
+        reader.close()
+    return [x.removeprefix("\ufeff") for x in lines if x is not None]
 
-def scan_region(spark: SparkSession, path: str, header_row: int, schema: T.StructType,
-                sep: str = ",") -> DataFrame:
+
+def scan_region(spark: SparkSession, path: str, header_row: int, schema: T.StructType, sep: str = ",",
+                encoding: str = "UTF-8") -> DataFrame:
     """An exported report whose table starts below a banner.
 
-    ``header_row`` is the 0-based line of the column header; the lines after
-    it are parsed into the first ``len(schema)`` columns, extra columns are
-    ignored and blank lines skipped.
+    ``header_row`` is the 0-based line of the heading. The lines after it are parsed into the
+    schema's columns; further columns are ignored and blank lines skipped. The file is
+    read line by line, so a large one is split between tasks.
     """
+    banner = first_lines(spark, path, header_row + 1, encoding)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    lines = (spark.read.text(path, wholetext=True)
-             .select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")))
-    body = lines.where((F.col("pos") > header_row) & (F.trim(F.col("line")) != ""))
-    parsed = body.select(F.from_csv(F.col("line"), ddl, {"sep": sep}).alias("r"))
-    return parsed.select("r.*")
-
+    line = F.rtrim(F.regexp_replace("value", "^\ufeff", ""))
+    body = spark.read.option("encoding", encoding).text(path).where((F.trim("value") != "") & ~line.isin([x.rstrip() for x in banner]))
+    return body.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
 
-def scan_folder(spark: SparkSession, folder: str, glob: str, schema: T.StructType,
-                fmt: str = "parquet", lineage: str = "source_file") -> DataFrame:
-    """Every file of a drop folder matching ``glob``, with the file each row came from."""
-    df = (spark.read.schema(schema).format(fmt).option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", True).option("header", True).load(folder))
-    return df.withColumn(lineage, F.col("_metadata.file_path"))
 
+# --------------------------------------------------------------------------
+# Drop folders
+# --------------------------------------------------------------------------
 
-def _feather(content: bytes) -> pa.Table:
-    import pyarrow.feather as feather
-    return feather.read_table(io.BytesIO(content))
+def plain_heading(heading: str) -> str:
+    """A heading in lower case, letters and digits only: what headings are compared by."""
+    return "".join(c for c in heading.lower() if c.isalnum())
 
 
-def scan_binary_tables(spark: SparkSession, folder: str, glob: str, schema: T.StructType,
-                       decode: Callable[[bytes], pa.Table] = _feather,
-                       lineage: str = "source_file") -> DataFrame:
-    """Binary table snapshots (Feather by default) decoded inside the tasks.
+def match_headings(line: str, columns: Sequence[str], separators: Sequence[str] = SEPARATORS) -> tuple[str, tuple[str, ...]]:
+    """The separator of a heading line and the column that each heading means.
 
-    Each file is one row of the binary source; ``decode`` turns its bytes
-    into an Arrow table, which is cast to ``schema``. Another decoder (for a
-    spreadsheet format, say) can be passed in its place.
+    A heading that means no column, or two that mean the same, would lose data, so they raise an error.
+    """
+    known = {plain_heading(c): c for c in columns}
+    tries = {sep: [plain_heading(x) for x in next(csv.reader([line], delimiter=sep), [])] for sep in separators}
+    sep = max(tries, key=lambda s: sum(x in known for x in tries[s]))
+    found = tries[sep]
+    if strange := [x for x in found if x not in known]:
+        raise ValueError(f"headings that mean no column: {strange} in {line!r}")
+    if len(set(found)) < len(found):
+        raise ValueError(f"headings that mean the same column in {line!r}")
+    return sep, tuple(known[x] for x in found)
+
+
+def list_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool] = lambda name: True) -> list[str]:
+    """The paths of all non-empty files below a folder, without those whose name begins with ``_`` or ``.``."""
+    fs, p = hadoop_fs(spark, folder)
+    found, out = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().getName()
+        if status.getLen() and name[0] not in "_." and wanted(name):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
+def import_folder(spark: SparkSession, folder: str, schema: T.StructType, encoding: str = "UTF-8",
+                  line_breaks: bool = True, lineage: str | None = None,
+                  wanted: Callable[[str], bool] = lambda name: True) -> DataFrame:
+    """Every delivered text file below a folder as one table of the schema's columns.
+
+    Files may differ in column order, separator and the way headings are written. The driver reads
+    each file's heading line; files of the same layout are then one scan. A column
+    that a file lacks is null there. ``lineage`` names a further column for each row's file.
     """
-    out_schema = T.StructType([*schema.fields, T.StructField(lineage, T.StringType())])
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    names = [f.name for f in schema.fields]
-
-    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            for path, content in zip(paths, batch.column("content").to_pylist()):
-                table = decode(content).select(names).cast(arrow_schema)
-                table = table.append_column(lineage, pa.array([path] * table.num_rows, pa.string()))
-                yield from table.to_batches()
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(folder).select("path", "content"))
-    return files.mapInArrow(decode_files, out_schema)
-
-
-def _arrow_type(t: T.DataType) -> pa.DataType:
-    if isinstance(t, T.StringType):
-        return pa.string()
-    if isinstance(t, T.DoubleType):
-        return pa.float64()
-    if isinstance(t, T.LongType):
-        return pa.int64()
-    if isinstance(t, T.IntegerType):
-        return pa.int32()
-    if isinstance(t, T.TimestampType):
-        return pa.timestamp("us", tz="UTC")
-    if isinstance(t, T.BooleanType):
-        return pa.bool_()
-    raise TypeError(f"no Arrow type for {t}")
+    files = list_files(spark, folder, wanted)
+    with ThreadPoolExecutor(16) as pool:
+        lines = list(pool.map(lambda path: first_lines(spark, path, 1, encoding)[0], files))
+    layouts: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    for path, line in zip(files, lines):
+        layouts.setdefault(match_headings(line, schema.fieldNames()), []).append(path)
+    out = spark.createDataFrame([], schema)
+    if lineage:
+        out = out.withColumn(lineage, F.lit("").cast("string"))
+    for (sep, columns), paths in layouts.items():
+        rows = scan_delimited(spark, paths, T.StructType([schema[c] for c in columns]), sep, encoding, line_breaks)
+        if lineage:
+            rows = rows.select("*", F.col("_metadata.file_path").alias(lineage))
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out

@@ -24,33 +24,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
+#: How text files hold their values, for writing and reading: quotes are doubled, blanks kept.
+TEXT_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The session's shared checkpoint folder: ``spark.checkpoint.dir``, or the one set on the context.
 
-    Only a local session without the setting gets a fresh folder of its own.
+    Only a local session without either gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="panelcast-")
-        sc.setCheckpointDir(root)
-        _LOCAL_ROOTS[id(sc)] = root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -61,7 +62,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: object =
     """
     parts = []
     for path in sorted(paths):
-        fs, p = _hadoop_fs(spark, path)
+        fs, p = hadoop_fs(spark, path)
         if not fs.exists(p):
             parts.append((path, None))
             continue
@@ -101,7 +102,7 @@ class StageStore:
     def _write_schema(self, name: str, schema: T.StructType) -> None:
         # The schema travels in a small file next to the stage so that a
         # resumed run reads partition columns back with their declared types.
-        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
+        fs, p = hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
         out = fs.create(p, True)
         try:
             out.write(bytearray(schema.json().encode("utf-8")))
@@ -109,7 +110,7 @@ class StageStore:
             out.close()
 
     def read(self, name: str) -> DataFrame:
-        fs, p = _hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
+        fs, p = hadoop_fs(self.spark, f"{self.path(name)}.schema.json")
         jvm = self.spark.sparkContext._jvm
         stream = fs.open(p)
         try:
@@ -137,5 +138,4 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     """
     keys = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_by]
     out = df.orderBy(*keys) if keys else df
-    (out.write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    out.write.mode("overwrite").options(**TEXT_FORMAT).csv(path)

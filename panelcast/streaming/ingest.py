@@ -56,7 +56,7 @@ from pyspark.sql import types as T
 from panelcast.config import DEFAULT_CONFIG, ProjectionConfig
 from panelcast.operators.relational import first_non_null, join_null_safe
 from panelcast.plans import conform as C
-from panelcast.sources.stages import _hadoop_fs
+from panelcast.sources.stages import hadoop_fs
 from panelcast.sources.tables import SCHEMAS, Tables
 
 # The sales-feed folders that make up the panel.
@@ -89,14 +89,14 @@ class PanelMerger:
 
     # -- versions -------------------------------------------------------------
     def _marked(self, kind: str) -> list[int]:
-        fs, p = _hadoop_fs(self.spark, f"{self.root}/{kind}")
+        fs, p = hadoop_fs(self.spark, f"{self.root}/{kind}")
         if not fs.exists(p):
             return []
         return sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(p)
                       if st.getPath().getName().startswith("seq="))
 
     def _mark(self, kind: str, seq: int) -> None:
-        fs, p = _hadoop_fs(self.spark, f"{self.root}/{kind}/seq={seq}")
+        fs, p = hadoop_fs(self.spark, f"{self.root}/{kind}/seq={seq}")
         fs.create(p, False).close()
 
     def committed(self) -> list[int]:
@@ -113,7 +113,7 @@ class PanelMerger:
 
     def _folders(self, pattern: str, seqs: set[int]) -> list[tuple[int, str | None, str]]:
         """(seq, month, path) of the written folders matching ``pattern`` among ``seqs``."""
-        fs, p = _hadoop_fs(self.spark, f"{self.root}/{pattern}")
+        fs, p = hadoop_fs(self.spark, f"{self.root}/{pattern}")
         out = []
         for st in fs.globStatus(p) or []:
             path = st.getPath().toString()
@@ -250,7 +250,7 @@ def _file_stream(spark: SparkSession, path: str, name: str, files: int | None) -
     reader = spark.readStream.schema(SCHEMAS[name])
     if files:
         reader = reader.option("maxFilesPerTrigger", files)
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

@@ -115,14 +115,14 @@ def test_stream_batch_failing_before_its_commit_runs_again(spark, data_dir):
 
 def test_audit_exports_a_report_and_follows_its_input(spark, data_dir, tmp_path):
     from panelcast import queries as Q
-    from panelcast.sources.files import scan_csv
+    from panelcast.sources.files import scan_delimited
 
     for name in os.listdir(f"{data_dir}/sf0.001"):
         if name in ("audit_quarters.parquet", "market_packs.parquet"):
             (tmp_path / name).write_bytes(open(f"{data_dir}/sf0.001/{name}", "rb").read())
     rows = Q.audit_extract(spark, str(tmp_path))
     before = rows.count()
-    report = scan_csv(spark, Q.pipeline(spark, str(tmp_path)).report_path("audit_extract"), rows.schema)
+    report = scan_delimited(spark, Q.pipeline(spark, str(tmp_path)).report_path("audit_extract"), rows.schema)
     assert _rows(report) == _rows(rows) and before > 0
     packs = spark.read.parquet(f"{data_dir}/sf0.001/market_packs.parquet").toPandas()
     packs.head(1).to_parquet(tmp_path / "market_packs.parquet")

@@ -2,52 +2,75 @@
 
 import os
 import tempfile
+from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.feather as feather
+import pytest
 from pyspark.sql import types as T
 
-from panelcast.sources.files import scan_binary_tables, scan_csv, scan_delimited, scan_folder, scan_region
+from panelcast.sources import files
 from panelcast.sources.stages import StageStore, write_report
 
 SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("value", T.DoubleType())])
 ROWS = [("0012345", 1.5), ("007", None), ("A-9", -2.0)]
 
+# Texts that break careless readers, made up for these tests.
+HARD = ["plain", None, "", "  blanks  ", 'q"uote', '"quoted"', "back\\slash", "\\", "a,b;c|d", "tab\tx", "line\nbreak", "cr\r\nlf", "\r", "\n",
+        "#hash", '"', '\\"', "007", "202001.0", "NULL", "null", "\\N", ",", "é😀", "'", 'a"\n,b', "\t", " ", "-", '""', "a\\\nb", "宁 市"]
+WIDE = T.StructType([T.StructField("hospital_name", T.StringType()), T.StructField("received_at", T.TimestampType()),
+                     T.StructField("pack code", T.StringType()), T.StructField("value", T.DoubleType())])
 
-def test_csv_and_delimited_keep_codes_as_text(spark):
-    d = tempfile.mkdtemp(prefix="csv-")
-    with open(os.path.join(d, "a.csv"), "w", encoding="utf-8") as f:
-        f.write("code,value\n0012345,1.5\n007,\nA-9,-2.0\n")
-    with open(os.path.join(d, "b.txt"), "w", encoding="utf-8") as f:
-        f.write("code|value\n0012345|1.5\n007|\nA-9|-2.0\n")
-    assert sorted(tuple(r) for r in scan_csv(spark, os.path.join(d, "a.csv"), SCHEMA).collect()) == sorted(ROWS)
-    assert sorted(tuple(r) for r in scan_delimited(spark, os.path.join(d, "b.txt"), SCHEMA, "|").collect()) == sorted(ROWS)
+
+def put(folder, name, text):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return os.path.join(folder, name)
+
+
+def rows_of(df):
+    return sorted(map(repr, map(tuple, df.collect())))
+
+
+@pytest.mark.parametrize("sep", [",", "\t", "|"])
+def test_delimited_files_keep_codes_as_text(spark, sep):
+    path = put(tempfile.mkdtemp(prefix="text-"), "a.txt", "\n".join(["code,value", "0012345,1.5", "007,", "A-9,-2.0", ""]).replace(",", sep))
+    assert rows_of(files.scan_delimited(spark, path, SCHEMA, sep)) == sorted(map(repr, ROWS))
+
+
+def test_a_value_of_the_wrong_type_fails(spark):
+    path = put(tempfile.mkdtemp(prefix="text-"), "a.csv", "code,value\n1,2.0\n2,two\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        files.scan_delimited(spark, path, SCHEMA).collect()
 
 
 def test_region_skips_banner_and_extra_columns(spark):
-    d = tempfile.mkdtemp(prefix="region-")
-    with open(os.path.join(d, "r.csv"), "w", encoding="utf-8") as f:
-        f.write("Report title\nrun date\ncode,value,extra\n0012345,1.5,x\n007,,y\n\nA-9,-2.0,z\n")
-    got = sorted(tuple(r) for r in scan_region(spark, os.path.join(d, "r.csv"), 2, SCHEMA).collect())
-    assert got == sorted(ROWS)
-
-
-def test_folder_scan_records_each_file(spark):
-    d = tempfile.mkdtemp(prefix="folder-")
-    spark.createDataFrame(ROWS[:2], SCHEMA).coalesce(1).write.parquet(os.path.join(d, "2020-01"))
-    spark.createDataFrame(ROWS[2:], SCHEMA).coalesce(1).write.parquet(os.path.join(d, "2020-02"))
-    df = scan_folder(spark, d, "*.parquet", SCHEMA)
-    got = sorted((r["code"], r["source_file"].split("/")[-2]) for r in df.collect())
-    assert got == [("0012345", "2020-01"), ("007", "2020-01"), ("A-9", "2020-02")]
-
-
-def test_binary_snapshots_decode_exactly(spark):
-    d = tempfile.mkdtemp(prefix="feather-")
-    for i, chunk in enumerate((ROWS[:1], ROWS[1:])):
-        t = pa.table({"code": [c for c, _ in chunk], "value": [v for _, v in chunk], "other": [1] * len(chunk)})
-        feather.write_feather(t, os.path.join(d, f"part{i}.feather"))
-    df = scan_binary_tables(spark, d, "*.feather", SCHEMA)
-    assert sorted((r["code"], r["value"]) for r in df.collect()) == sorted(ROWS)
+    path = put(tempfile.mkdtemp(prefix="region-"), "r.csv", "\ufeffReport title\nrun date\ncode,value,extra\r\n0012345,1.5,x\n007,,y\n\nA-9,-2.0,z\n")
+    assert rows_of(files.scan_region(spark, path, 2, SCHEMA)) == sorted(map(repr, ROWS))
+
+
+def test_drop_folder_of_different_layouts(spark):
+    """Text comes back unchanged whatever the column order, separator and headings of its file."""
+    rows = [(x, datetime(2020, 1, 2, 3, 4, 5, i) if i % 3 else None, HARD[-i - 1], [0.1 + 0.2, 1e-300, -0.0, None, 123456789.123456789][i % 5])
+            for i, x in enumerate(HARD)]
+    folder = tempfile.mkdtemp(prefix="drop-")
+    first, rest = (spark.createDataFrame(x, WIDE) for x in (rows[:10], rows[10:]))
+    files.write_delimited(first.toDF("Hospital Name", "RECEIVED AT", "Pack-Code", "value").coalesce(1), f"{folder}/one/2020", "\t")
+    rest = rest.select("value", "pack code", "hospital_name", "received_at")
+    files.write_delimited(rest.toDF("Value", "packcode", "hospital.name", "received_at").coalesce(2), f"{folder}/two")
+    put(folder, "_notes.txt", "not a delivery")
+    put(folder, "short.csv", "\ufeffPACK CODE;Value\nX;1\n")
+    wanted = [*rows, (None, None, "X", 1.0)]
+    assert rows_of(files.import_folder(spark, folder, WIDE)) == sorted(map(repr, wanted))
+    by_file = files.import_folder(spark, folder, WIDE, lineage="file").where("`pack code` = 'X'").collect()
+    assert [x["file"].endswith("/short.csv") for x in by_file] == [True]
+    assert files.import_folder(spark, folder, WIDE, wanted=lambda name: name.endswith(".none")).count() == 0
+
+
+def test_headings_that_would_lose_data():
+    assert files.match_headings('"Pack, Code"|value', ["value", "pack_code"]) == ("|", ("pack_code", "value"))
+    with pytest.raises(ValueError, match="no column"):
+        files.match_headings("code,worth", ["code", "value"])
+    with pytest.raises(ValueError, match="same column"):
+        files.match_headings("Code,code,value", ["code", "value"])
 
 
 def test_stage_and_report_round_trip(spark):
