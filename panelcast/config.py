@@ -110,8 +110,21 @@ class ProjectionConfig:
     # Measurement labels of the long-form delivery, in report order.
     measurements: tuple[str, ...] = ("Value(RMB)", "Volume(Dosage unit)", "T day")
 
+    # Class labels of the market report and the ATC codes that each covers.
+    market_classes: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("core", ("K07A1",)), ("related", ("K07A2", "K07B1", "K07C3")))
+
     # Review extracts start in this year.
     review_from_year: str = "2018"
 
+    def report_months(self) -> list[str]:
+        """Every calendar month of the reporting window, as yyyyMM."""
+        return [f"{y}{m:02d}" for y in self.report_years for m in range(1, 13)
+                if f"{y}Q{(m + 2) // 3}" not in self.excluded_quarters]
+
+    def report_quarters(self) -> list[str]:
+        """Every quarter of the reporting window, as yyyyQn."""
+        return list(dict.fromkeys(f"{m[:4]}Q{(int(m[4:]) + 2) // 3}" for m in self.report_months()))
+
 
 DEFAULT_CONFIG = ProjectionConfig()

@@ -123,6 +123,23 @@ def in_report_window(year: str | Column, quarter: str | Column, years: Sequence[
     return col(year).isin(list(years)) & not_in(quarter, excluded_quarters)
 
 
+def classify(c: str | Column, groups: Iterable[tuple[str, Sequence[str]]]) -> Column:
+    """The label of the first group that lists the code; null for other codes and for null."""
+    return F.coalesce(*[F.when(col(c).isin(list(codes)), F.lit(label)) for label, codes in groups],
+                      F.lit(None).cast("string"))
+
+
+def month_number(c: str | Column) -> Column:
+    """A ``yyyyMM`` label as a count of months, so that neighbouring months differ by one."""
+    c = col(c)
+    return F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int") - 1
+
+
+def month_label(n: Column) -> Column:
+    """The ``yyyyMM`` label of a count of months."""
+    return ((n / 12).cast("int") * 100 + n % 12 + 1).cast("string")
+
+
 def null_safe_on(left, right, keys: Sequence[str]) -> Column:
     """Join condition matching nulls to nulls on every key."""
     cond = None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ProjectionConfig
-from panelcast.functions.columns import pad_code
+from panelcast.functions.columns import classify, pad_code
 from panelcast.plans.project import CELL
 
 DIM_COLUMNS = ["corp_desc", "atc4", "molecule", "product", "pack_desc"]
@@ -71,3 +71,30 @@ def delivery_order(cfg: ProjectionConfig, keys: list[str]) -> list:
     """Report order: quarter, market, (province, city,) pack, measurement level."""
     levels = F.array(*[F.lit(m) for m in cfg.measurements])
     return ["quarter", "market", *keys, "pack_id", F.array_position(levels, F.col("measurement"))]
+
+
+def market_dynamics(market_sales: DataFrame, cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Quarterly standing of every product in its market, a row for each quarter of the window.
+
+    Sales, share of the market, growth on the same quarter of the year before, and the
+    moving annual total with its growth. A product's quarters are gathered into one array
+    of fixed length, so later figures need neither a window nor another shuffle.
+    """
+    quarters = cfg.report_quarters()
+    rows = (market_sales.where(F.col("quarter").isin(quarters))
+            .withColumn("category", classify("atc4", cfg.market_classes)))
+    by_quarter = F.array(*[F.coalesce(F.sum(F.when(F.col("quarter") == q, F.col("sales"))), F.lit(0.0))
+                           for q in quarters])
+    products = rows.groupBy("market", "category", "product").agg(by_quarter.alias("s"))
+    markets = rows.groupBy("market").agg(by_quarter.alias("total"))
+    # Four quarters up to each one; unknown for the first three.
+    annual = F.transform("s", lambda x, i: F.when(i >= 3, F.aggregate(
+        F.slice("s", F.greatest(i - 2, F.lit(1)), F.lit(4)), F.lit(0.0), lambda a, b: a + b)))
+    j = products.join(markets, "market").withColumn("mat", annual)
+    year_before = lambda c: F.get(F.col(c), F.col("i") - 4)
+    figure = lambda c: F.get(F.col(c), F.col("i"))
+    return (j.select("*", F.posexplode(F.array(*map(F.lit, quarters))).alias("i", "quarter")).select(
+        "market", "category", "product", "quarter", figure("s").alias("sales"),
+        F.try_divide(figure("s"), figure("total")).alias("share"),
+        F.try_divide(figure("s"), year_before("s")).alias("growth"), figure("mat").alias("mat_sales"),
+        F.try_divide(figure("mat"), year_before("mat")).alias("mat_growth")))

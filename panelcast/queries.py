@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from panelcast.plans import conform as C
 from panelcast.plans import impute as I
 from panelcast.plans import project as J
+from panelcast.plans import report as R
+from panelcast.plans import reporting as G
 from panelcast.plans.run import Pipeline, incremental_state
 from panelcast.sources.tables import Tables
 from panelcast.streaming.ingest import incremental_panel
@@ -108,6 +110,17 @@ def unresolved_facility_names(spark: SparkSession, root: str) -> DataFrame:
     return C.unresolved_facility_names(Tables(spark, root))
 
 
+def suggest_facility_matches(spark: SparkSession, root: str) -> DataFrame:
+    """For unknown names, the facilities of their city that are written most alike, to repair the crosswalk."""
+    p = pipeline(spark, root)
+    return G.suggest_facility_matches(C.unresolved_facility_names(p.t, p.cfg, p.crosswalk), p.crosswalk)
+
+
+def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spells in which a facility stopped reporting, and whether its whole city was silent."""
+    return G.reporting_gaps(pipeline(spark, root).panel())
+
+
 def feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered feed file: rows, arrival span, months and exact copies."""
     return C.feed_file_inventory(Tables(spark, root).sales_feed)
@@ -320,6 +333,11 @@ def assign_markets(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).market_sales()
 
 
+def market_dynamics(spark: SparkSession, root: str) -> DataFrame:
+    """Share, growth and moving annual total of every product in its market, per quarter."""
+    return R.market_dynamics(pipeline(spark, root).market_sales())
+
+
 def report_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Pack descriptors, sizes and doses on 7-character codes."""
     return pipeline(spark, root).dims
