@@ -181,11 +181,11 @@ def sales_keys(sales_feed: DataFrame, folders: str | Sequence[str],
 
 
 def resolve_sales_keys(rows: DataFrame, crosswalk: DataFrame, products: DataFrame,
-                       cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+                       cfg: ProjectionConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """Resolve distinct sales to facilities and products and keep the valid ones.
 
     Each folder's window and molecule rules come from ``FOLDER_RULES``.
-    Returns ``folder`` and the panel columns.
+    Returns ``folder``, the panel columns and those in ``keep``.
     """
     window = in_report_window("year", "quarter", cfg.report_years, cfg.excluded_quarters)
     molecule = F.col("molecule").isin(list(cfg.extract_molecules))
@@ -199,7 +199,7 @@ def resolve_sales_keys(rows: DataFrame, crosswalk: DataFrame, products: DataFram
     rows = rows.where(F.col("raw_code").isNotNull() & pre)
     resolved = join_null_safe(rows, crosswalk, ["province", "city", "district", "name"], "inner")
     out = _positive(_enrich(resolved, products, cfg)).where(post)
-    return out.select("folder", *PANEL_COLUMNS)
+    return out.select("folder", *PANEL_COLUMNS, *keep)
 
 
 def conform_sales(t: Tables, folders: Sequence[str], cfg: ProjectionConfig = DEFAULT_CONFIG,
@@ -248,7 +248,7 @@ def city_keys(city_feed: DataFrame, cfg: ProjectionConfig = DEFAULT_CONFIG) -> D
 
 
 def resolve_city_keys(rows: DataFrame, crosswalk: DataFrame, products: DataFrame,
-                      cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+                      cfg: ProjectionConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """Resolve city-feed sales by name within the city.
 
     The crosswalk has no district here, so a name listed under several
@@ -260,7 +260,7 @@ def resolve_city_keys(rows: DataFrame, crosswalk: DataFrame, products: DataFrame
                          & (F.col("city") == cfg.city_feed_city))
     resolved = rows.join(cw.select("province", "city", "name", "district", "facility_id"),
                          ["province", "city", "name"], "inner")
-    return _positive(_enrich(resolved, products, cfg)).select(*PANEL_COLUMNS)
+    return _positive(_enrich(resolved, products, cfg)).select(*PANEL_COLUMNS, *keep)
 
 
 def conform_city_feed(t: Tables, cfg: ProjectionConfig = DEFAULT_CONFIG,

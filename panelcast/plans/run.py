@@ -32,7 +32,7 @@ from panelcast.sources.tables import SCHEMAS, Tables
 
 
 #: Raised with every change to what a stage holds, so that stages of older code are not taken up.
-STAGE_VERSION = 2
+STAGE_VERSION = 3
 
 
 def incremental_state(spark: SparkSession, input_root: str, cfg: ProjectionConfig = DEFAULT_CONFIG) -> str:

@@ -19,7 +19,7 @@ from panelcast.plans import report as R
 from panelcast.plans import reporting as G
 from panelcast.plans.run import Pipeline, incremental_state
 from panelcast.sources.tables import Tables
-from panelcast.streaming.ingest import incremental_panel
+from panelcast.streaming.ingest import IncrementalPanel, incremental_panel
 
 
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
@@ -134,6 +134,13 @@ def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return incremental_panel(spark, root, incremental_state(spark, root))
 
 
+def incremental_feed_ingest_partial(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that the panel's cells pass through as files arrive, by arrival month."""
+    kept = IncrementalPanel(spark, root, incremental_state(spark, root))
+    kept.update()
+    return kept.states()
+
+
 # -- impute -----------------------------------------------------------------------
 
 def sales_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -1,284 +1,148 @@
 """Keep the monthly panel current as feed files arrive.
 
-The sales drop folder is read as a file stream with its declared schema,
-one file per micro-batch in arrival order; the single-city feed follows as
-its own stream, in one batch. Each micro-batch is merged by ``foreachBatch``.
-A delivery is a new file: a file that changes after it was read is not read again.
-
-The panel is built only from sums and minimums (cell sums, and the smallest
-non-null geography per facility and descriptor per pack), and both merge:
-the panel over old and new rows equals the old state merged with the new
-rows' aggregates. So the state is kept as three tables,
-
-* ``cells``: per (facility, pack, month) the summed units and sales, one
-  folder per month and version;
-* ``facilities``: per facility its smallest non-null province, city and
-  district;
-* ``packs``: per pack its smallest non-null descriptors;
+Each feed runs through two streams, and Spark keeps the progress of both:
 
-and the panel is their join. A batch:
+1. The drop folder is read with its declared schema, cleaned, and appended to a table of
+   arrivals by Spark's file sink, whose log lists each file's rows exactly once.
+2. The arrivals are read as a stream. The months in a batch are summed anew from all their
+   arrivals, and their partitions of the ``cells`` table are replaced. A batch that runs
+   again writes the same rows.
 
-1. takes its distinct cleaned sales (the same de-duplication key as the
-   batch conform) and anti-joins them against the keys already merged for
-   the same months only, so copies and re-deliveries, however late, count
-   once; sales of a facility that the universe does not list yet are set
-   aside and merged once it is listed;
-2. resolves and enriches the new sales (market packs only);
-3. rewrites only the months it touched: each such month's latest cells are
-   merged with the batch's cell sums into a new version of that month, so a
-   late row changes its cell's total instead of adding a second row;
-4. merges its facility and pack attributes into new versions of those two
-   dimension tables (bounded by the facility universe and the pack list,
-   not by the sales).
+Copies and re-deliveries of a sale are counted once when a month is summed, however late they come,
+so neither the order of files nor a file that is delivered twice changes the result. A late row replaces its
+cell's total. The work of a batch grows with the months it touches.
 
-A batch's work grows with the months it touches, not with the whole panel.
+Cells are kept by the facility's name as delivered and are resolved when the panel is read. So
+sales of a facility that the universe does not list yet appear as soon as it does. Once all
+files have been read, the panel equals the batch ``consolidate_panel`` over the same tables.
 
-Progress: the stream's checkpoint records which files were merged. Each
-attempt at a batch claims a sequence number that was never used before, writes
-under it and finishes by writing a commit marker; readers see committed
-versions only. What a failed attempt has written is therefore never read,
-whichever feed is merged next. A batch replayed after its marker finds no new
-keys and changes nothing. Older versions stay until an operator compacts them.
-
-Once every row has been read, the panel equals the batch ``consolidate_panel``
-over the same tables.
+A delivery is a new file: a file that changes after it was read is not read again.
 """
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelcast.config import DEFAULT_CONFIG, ProjectionConfig
-from panelcast.operators.relational import first_non_null, join_null_safe
+from panelcast.functions.columns import in_report_window
 from panelcast.plans import conform as C
-from panelcast.sources.stages import hadoop_fs
+from panelcast.sources.stages import hadoop_fs, path_exists
 from panelcast.sources.tables import SCHEMAS, Tables
 
 # The sales-feed folders that make up the panel.
 SALES_FOLDERS = ("hospital", "molecule")
+#: Before every arrival month: for rows that come without an arrival time.
+NO_ARRIVAL = "000000"
 
-CELL_KEY = ["facility_id", "pack_id", "month"]
-GEO_COLUMNS = ["province", "city", "district"]
-CELLS_SCHEMA = T.StructType([
-    T.StructField("facility_id", T.StringType()), T.StructField("pack_id", T.StringType()),
-    T.StructField("month", T.StringType()), T.StructField("year", T.StringType()),
-    T.StructField("quarter", T.StringType()), T.StructField("units", T.DoubleType()),
-    T.StructField("sales", T.DoubleType())])
-FACILITIES_SCHEMA = T.StructType([T.StructField("facility_id", T.StringType())]
-                                 + [T.StructField(c, T.StringType()) for c in GEO_COLUMNS])
-PACKS_SCHEMA = T.StructType([T.StructField("pack_id", T.StringType())]
-                            + [T.StructField(c, T.StringType()) for c in C.PRODUCT_COLUMNS])
-
-_VERSION = re.compile(r"/seq=(\d+)(?:/part_month=([^/]+))?$")
-
-
-class PanelMerger:
-    """Merges feed batches into the panel state kept under ``root``."""
-
-    def __init__(self, spark: SparkSession, tables: Tables, root: str,
-                 cfg: ProjectionConfig = DEFAULT_CONFIG):
-        self.spark, self.t, self.root, self.cfg = spark, tables, root.rstrip("/"), cfg
-        self.crosswalk = C.facility_crosswalk(tables.outlet_universe, cfg)
-        self.products = C.product_master(tables.pack_master, tables.pack_legacy,
-                                         tables.pack_molecules, cfg)
-
-    # -- versions -------------------------------------------------------------
-    def _marked(self, kind: str) -> list[int]:
-        fs, p = hadoop_fs(self.spark, f"{self.root}/{kind}")
-        if not fs.exists(p):
-            return []
-        return sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(p)
-                      if st.getPath().getName().startswith("seq="))
-
-    def _mark(self, kind: str, seq: int) -> None:
-        fs, p = hadoop_fs(self.spark, f"{self.root}/{kind}/seq={seq}")
-        fs.create(p, False).close()
+CELL = ["folder", "year", "quarter", "province", "city", "district", "name", "raw_code"]
+_CELLS = ", ".join(f"{c} string" for c in CELL) + ", units double, sales double, month string"
+_ARRIVALS = _CELLS.replace(", month", ", received_at timestamp, month")
 
-    def committed(self) -> list[int]:
-        return self._marked("commits")
 
-    def _commit(self, seq: int) -> None:
-        self._mark("commits", seq)
-
-    def _claim(self) -> int:
-        """A sequence number that no attempt has used, failed ones included."""
-        seq = max([*self._marked("attempts"), *self.committed()], default=-1) + 1
-        self._mark("attempts", seq)
-        return seq
-
-    def _folders(self, pattern: str, seqs: set[int]) -> list[tuple[int, str | None, str]]:
-        """(seq, month, path) of the written folders matching ``pattern`` among ``seqs``."""
-        fs, p = hadoop_fs(self.spark, f"{self.root}/{pattern}")
-        out = []
-        for st in fs.globStatus(p) or []:
-            path = st.getPath().toString()
-            m = _VERSION.search(path)
-            if m and int(m.group(1)) in seqs:
-                month = unquote(m.group(2)) if m.group(2) is not None else None
-                out.append((int(m.group(1)), month, path))
-        return out
-
-    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-
-    def _latest_table(self, name: str, schema: T.StructType, before: int | None) -> DataFrame:
-        seqs = {s for s in self.committed() if before is None or s < before}
-        found = self._folders(f"{name}/seq=*", seqs)
-        return self._read([max(found)[2]] if found else [], schema)
-
-    def _latest_cells(self, before: int | None, months: list[str] | None = None) -> DataFrame:
-        """The newest committed version of each month's cells (of ``months``, or all)."""
-        seqs = {s for s in self.committed() if before is None or s < before}
-        latest: dict[str, tuple[int, str]] = {}
-        for seq, month, path in self._folders("cells/seq=*/part_month=*", seqs):
-            if months is not None and month not in months:
-                continue
-            if month not in latest or seq > latest[month][0]:
-                latest[month] = (seq, path)
-        return self._read([path for _, path in latest.values()], CELLS_SCHEMA)
-
-    def latest_panel(self, before: int | None = None) -> DataFrame | None:
-        if not any(before is None or s < before for s in self.committed()):
-            return None
-        cells = self._latest_cells(before)
-        fac = self._latest_table("facilities", FACILITIES_SCHEMA, before)
-        packs = self._latest_table("packs", PACKS_SCHEMA, before)
-        out = cells.join(fac, "facility_id", "left").join(packs, "pack_id", "left")
-        return out.select(*C.PANEL_COLUMNS, F.lit(0).alias("is_imputed"))
-
-    # -- one batch ------------------------------------------------------------
-    def _write(self, df: DataFrame, path: str, by_month: bool = False) -> DataFrame:
-        w = df.withColumn("part_month", F.col("month")) if by_month else df
-        w = w.write.mode("overwrite")
-        (w.partitionBy("part_month") if by_month else w).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-    def _listed(self, feed: str, keys: DataFrame, how: str) -> DataFrame:
-        """The keys whose facility the universe lists (left_semi) or does not list (left_anti)."""
-        names = ["province", "city", "name"] if feed == "city" else ["province", "city", "district", "name"]
-        return join_null_safe(keys, self.crosswalk.select(*names), names, how)
-
-    def _fresh_keys(self, feed: str, keys: DataFrame, seq: int, done: set[int]) -> DataFrame:
-        """The batch's keys not merged before, looking only at the months they fall in.
-
-        Those of unlisted facilities are set aside and do not count as merged.
-        """
-        key_cols = C.CITY_DEDUP_KEY if feed == "city" else ["folder", *C.SALES_DEDUP_KEY]
-        # Written once, as the steps below read them several times.
-        keys = self._write(keys.distinct(), f"{self.root}/incoming_{feed}/seq={seq}")
-        # A bounded list: the calendar months of one delivered file.
-        months = sorted(r["month"] for r in keys.select("month").distinct().collect())
-        seen = [path for _, month, path in self._folders(f"keys_{feed}/seq=*/part_month=*", done)
-                if month in months]
-        schema = T.StructType([keys.schema[c] for c in keys.columns])
-        old = self._read(seen, schema)
-        self._write(self._listed(feed, keys, "left_anti"), f"{self.root}/waiting_{feed}/seq={seq}")
-        fresh = join_null_safe(self._listed(feed, keys, "left_semi"), old.select(*key_cols), key_cols, "left_anti")
-        return self._write(fresh, f"{self.root}/keys_{feed}/seq={seq}", by_month=True)
-
-    def merge_waiting(self) -> int | None:
-        """Merge the sales set aside whose facility is listed by now.
-
-        Those still without one are set aside anew, so a later call reads only
-        from this one on. Returns the sequence number, or None if nothing is ready.
-        """
-        done = self.committed()
-        last = max(set(self._marked("retries")) & set(done), default=0)
-        since = {s for s in done if s >= last}
-        waiting = {}
-        for feed in ("sales", "city"):
-            paths = [path for _, _, path in self._folders(f"waiting_{feed}/seq=*", since)]
-            if paths:
-                waiting[feed] = self.spark.read.parquet(*paths)
-        if all(self._listed(feed, keys, "left_semi").isEmpty() for feed, keys in waiting.items()):
-            return None
-        return self.merge(waiting, retry=True)
-
-    def merge(self, keys_by_feed: dict[str, DataFrame], retry: bool = False) -> int:
-        """Merge one batch of distinct sale keys, per feed tag; return its sequence number.
-
-        ``retry`` says that the batch holds all sales set aside so far.
-        """
-        done_set = set(self.committed())
-        seq = self._claim()
-        new_rows = None
-        for feed, keys in keys_by_feed.items():
-            fresh = self._fresh_keys(feed, keys, seq, done_set)
-            if feed == "city":
-                rows = C.resolve_city_keys(fresh, self.crosswalk, self.products, self.cfg)
-            else:
-                rows = C.resolve_sales_keys(fresh, self.crosswalk, self.products, self.cfg).drop("folder")
-            new_rows = rows if new_rows is None else new_rows.unionByName(rows)
-        packs = self.t.market_packs.select("pack_id").distinct()
-        new_rows = new_rows.join(F.broadcast(packs), "pack_id", "left_semi")
-        rows = self._write(new_rows, f"{self.root}/rows/seq={seq}")
-
-        months = sorted(r["month"] for r in rows.select("month").distinct().collect())
-        if months:
-            batch_cells = rows.select(*CELLS_SCHEMA.fieldNames())
-            old_cells = self._latest_cells(seq, months)
-            merged = (old_cells.unionByName(batch_cells).groupBy(*CELL_KEY)
-                      .agg(F.min("year").alias("year"), F.min("quarter").alias("quarter"),
-                           F.sum("units").alias("units"), F.sum("sales").alias("sales")))
-            self._write(merged.select(*CELLS_SCHEMA.fieldNames()), f"{self.root}/cells/seq={seq}",
-                        by_month=True)
-            for name, key, cols, schema in (("facilities", "facility_id", GEO_COLUMNS, FACILITIES_SCHEMA),
-                                            ("packs", "pack_id", C.PRODUCT_COLUMNS, PACKS_SCHEMA)):
-                old = self._latest_table(name, schema, seq)
-                new = rows.select(key, *cols)
-                table = (old.unionByName(new).groupBy(key).agg(*[first_non_null(c) for c in cols]))
-                self._write(table.select(*schema.fieldNames()), f"{self.root}/{name}/seq={seq}")
-        if retry:
-            self._mark("retries", seq)
-        self._commit(seq)
-        return seq
-
-
-def _file_stream(spark: SparkSession, path: str, name: str, files: int | None) -> DataFrame:
-    """A stream of the table's files, oldest first, ``files`` per micro-batch or all in one.
+def _file_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stream of the table's files.
 
     A table stored as a folder is streamed as is; a table stored as a single
     file is streamed from its folder, filtered to its file name.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files:
-        reader = reader.option("maxFilesPerTrigger", files)
     fs, p = hadoop_fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
-def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
-                      cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Run the feed streams to the end of the available files; return the panel."""
-    t = Tables(spark, input_root)
-    merger = PanelMerger(spark, t, state_root, cfg)
+class IncrementalPanel:
+    """The panel of one input folder, with its state under ``root``."""
+
+    def __init__(self, spark: SparkSession, input_root: str, root: str, cfg: ProjectionConfig = DEFAULT_CONFIG):
+        self.spark, self.t, self.root, self.cfg = spark, Tables(spark, input_root), root.rstrip("/"), cfg
+
+    # -- streams ----------------------------------------------------------------
+    def update(self) -> None:
+        """Read the files that have arrived since the last call."""
+        for feed in ("sales_feed", "city_feed"):
+            self._run(self._arriving(feed).writeStream.partitionBy("month").format("parquet")
+                      .option("path", self._path("arrivals", feed)), f"{feed}-arrivals")
+            if path_exists(self.spark, self._path("arrivals", feed)):
+                stream = self.spark.readStream.schema(_ARRIVALS).parquet(self._path("arrivals", feed))
+                self._run(stream.writeStream.foreachBatch(lambda df, _, feed=feed: self.replace_months(feed, df)),
+                          f"{feed}-cells")
+
+    def _run(self, writer, name: str) -> None:
+        (writer.option("checkpointLocation", f"{self.root}/progress/{name}")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    def _path(self, table: str, feed: str) -> str:
+        return f"{self.root}/{table}/{feed}"
+
+    def _arriving(self, feed: str) -> DataFrame:
+        """The feed's cleaned rows of the reporting window that can count."""
+        rows = _file_stream(self.spark, self.t.path(feed), feed)
+        if feed == "city_feed":
+            rows = (C.city_feed_rows(rows, self.cfg).withColumn("folder", F.lit("city"))
+                    .withColumn("district", F.lit(None).cast("string"))
+                    .withColumn("received_at", F.lit(None).cast("timestamp")))
+        else:
+            rows = C.sales_feed_rows(rows, SALES_FOLDERS, self.cfg)
+        return (rows.where(in_report_window("year", "quarter", self.cfg.report_years, self.cfg.excluded_quarters))
+                .where((F.col("units") > 0) & (F.col("sales") > 0) & F.col("raw_code").isNotNull())
+                .select(*CELL, "units", "sales", "received_at", "month"))
+
+    def replace_months(self, feed: str, batch: DataFrame) -> None:
+        """Sum the months that occur in the batch from all their arrivals and replace their cells."""
+        months = [r["month"] for r in batch.select("month").distinct().collect()]  # of the reporting window
+        if months:
+            cells = (self.sales_once(feed).where(F.col("month").isin(months)).groupBy(*CELL, "month")
+                     .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales")))
+            (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
+             .parquet(self._path("cells", feed)))
+
+    # -- results ----------------------------------------------------------------
+    def _read(self, table: str, feed: str, schema: str) -> DataFrame:
+        path = self._path(table, feed)
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def sales_batch(df: DataFrame, batch_id: int) -> None:
-        merger.merge({"sales": C.sales_keys(df, SALES_FOLDERS, cfg)})
+    def sales_once(self, feed: str) -> DataFrame:
+        """Each sale once, with the arrival of its first copy."""
+        return (self._read("arrivals", feed, _ARRIVALS).groupBy(*CELL, "month", "units", "sales")
+                .agg(F.min("received_at").alias("received_at")))
 
-    def city_batch(df: DataFrame, batch_id: int) -> None:
-        merger.merge({"city": C.city_keys(df, cfg)})
+    def _resolved(self, sales: DataFrame, city: DataFrame, keep: tuple[str, ...] = ()) -> list[DataFrame]:
+        crosswalk = C.facility_crosswalk(self.t.outlet_universe, self.cfg)
+        products = C.product_master(self.t.pack_master, self.t.pack_legacy, self.t.pack_molecules, self.cfg)
+        return [C.resolve_sales_keys(sales, crosswalk, products, self.cfg, keep).drop("folder"),
+                C.resolve_city_keys(city.drop("district"), crosswalk, products, self.cfg, keep)]
 
-    for name, fn, files in (("sales_feed", sales_batch, 1), ("city_feed", city_batch, None)):
-        stream = _file_stream(spark, t.path(name), name, files)
-        q = (stream.writeStream.foreachBatch(fn)
-             .option("checkpointLocation", f"{state_root}/checkpoints/{name}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-    merger.merge_waiting()
-    panel = merger.latest_panel()
-    if panel is None:
-        raise RuntimeError("no feed rows were merged")
-    return panel
+    def panel(self) -> DataFrame:
+        """The panel over everything that has arrived."""
+        feeds = self._resolved(self._read("cells", "sales_feed", _CELLS), self._read("cells", "city_feed", _CELLS))
+        return C.consolidate_panel(feeds, self.t.market_packs)
 
+    def states(self) -> DataFrame:
+        """Each panel cell's totals after every arrival month in which it gained a sale.
 
-__all__ = ["incremental_panel", "PanelMerger"]
+        The arrival month is that of the sale's first copy, in UTC. Sales without arrival time come first.
+        """
+        day = F.date_from_unix_date(F.expr("unix_micros(received_at) div 86400000000").cast("int"))
+        arrival = F.coalesce(F.date_format(day, "yyyyMM"), F.lit(NO_ARRIVAL))
+        feeds = [self.sales_once(feed).withColumn("arrival_month", arrival) for feed in ("sales_feed", "city_feed")]
+        sales, city = self._resolved(*feeds, keep=("arrival_month",))
+        packs = self.t.market_packs.select("pack_id").distinct()
+        cell = ["month", "facility_id", "pack_id"]
+        gains = (sales.unionByName(city).join(F.broadcast(packs), "pack_id", "left_semi").groupBy("arrival_month", *cell)
+                 .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales")))
+        upto = Window.partitionBy(*cell).orderBy("arrival_month")
+        return gains.select("arrival_month", *cell, F.sum("units").over(upto).alias("units"),
+                            F.sum("sales").over(upto).alias("sales"))
+
+
+def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
+                      cfg: ProjectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Read the feed files that are new since the last call; return the panel."""
+    kept = IncrementalPanel(spark, input_root, state_root, cfg)
+    kept.update()
+    return kept.panel()

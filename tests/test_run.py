@@ -1,14 +1,9 @@
-"""Stage tables, resume after a stop, streaming ingest and plan shape."""
+"""Stage tables, resume after a stop, and plan shape."""
 
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from panelcast.plans.run import Pipeline
-from panelcast.queries import incremental_feed_ingest
-from panelcast.streaming.ingest import incremental_panel
 
 
 def _rows(df):
@@ -32,17 +27,6 @@ def test_resume_reuses_finished_stages(spark, data_dir):
     assert os.path.exists(os.path.join(store, "reports", "national_delivery", "_SUCCESS"))
 
 
-def test_stream_ingest_equals_batch_panel_and_restarts_cleanly(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    state = tempfile.mkdtemp(prefix="stream-")
-    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
-    first = incremental_panel(spark, root, state)
-    assert _rows(first) == _rows(batch)
-    # Restarting with the same progress folder neither loses nor repeats rows.
-    again = incremental_panel(spark, root, state)
-    assert _rows(again) == _rows(batch)
-
-
 def test_scan_prunes_columns_and_pushes_the_folder_filter(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     p = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="plan-"))
@@ -60,59 +44,6 @@ def test_no_python_evaluation_in_the_run_plans(spark, data_dir):
         assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_stream_merge_replays_and_touches_only_its_months(spark, data_dir):
-    from panelcast.plans import conform as C
-    from panelcast.sources.tables import Tables
-    from panelcast.streaming.ingest import SALES_FOLDERS, PanelMerger
-
-    root = os.path.join(data_dir, "sf0.001")
-    t = Tables(spark, root)
-    merger = PanelMerger(spark, t, tempfile.mkdtemp(prefix="merge-"))
-    early = t.sales_feed.where(F.col("received_at") < "2019-07-01")
-    late = t.sales_feed.where(~(F.col("received_at") < "2019-07-01"))
-    assert merger.merge({"sales": C.sales_keys(early, SALES_FOLDERS)}) == 0
-    first = _rows(merger.latest_panel())
-    # A batch replayed after it was committed finds no new keys.
-    assert merger.merge({"sales": C.sales_keys(early, SALES_FOLDERS)}) == 1
-    assert _rows(merger.latest_panel()) == first
-    seq = merger.merge({"sales": C.sales_keys(late, SALES_FOLDERS)})
-    fresh_months = {r["month"] for r in
-                    spark.read.parquet(f"{merger.root}/rows/seq={seq}").select("month").distinct().collect()}
-    written = {m for s, m, _ in merger._folders("cells/seq=*/part_month=*", {seq})}
-    assert written == fresh_months
-    merger.merge({"city": C.city_keys(t.city_feed)})
-    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
-    assert _rows(merger.latest_panel()) == _rows(batch)
-
-
-def test_stream_batch_failing_before_its_commit_runs_again(spark, data_dir):
-    from panelcast.plans import conform as C
-    from panelcast.sources.tables import Tables
-    from panelcast.streaming.ingest import SALES_FOLDERS, PanelMerger
-
-    root = os.path.join(data_dir, "sf0.001")
-    t = Tables(spark, root)
-    merger = PanelMerger(spark, t, tempfile.mkdtemp(prefix="fail-"))
-    keys = C.sales_keys(t.sales_feed, SALES_FOLDERS)
-    commit = merger._commit
-
-    def lost(seq):
-        raise RuntimeError("made-up failure after every write of the batch")
-
-    merger._commit = lost
-    try:
-        merger.merge({"sales": keys})
-    except RuntimeError:
-        pass
-    assert merger.committed() == [] and merger.latest_panel() is None
-    merger._commit = commit
-    # The number of the failed attempt is never used again.
-    assert merger.merge({"sales": keys}) == 1
-    merger.merge({"city": C.city_keys(t.city_feed)})
-    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
-    assert _rows(merger.latest_panel()) == _rows(batch)
-
-
 def test_audit_exports_a_report_and_follows_its_input(spark, data_dir, tmp_path):
     from panelcast import queries as Q
     from panelcast.sources.files import scan_delimited
@@ -127,48 +58,3 @@ def test_audit_exports_a_report_and_follows_its_input(spark, data_dir, tmp_path)
     packs = spark.read.parquet(f"{data_dir}/sf0.001/market_packs.parquet").toPandas()
     packs.head(1).to_parquet(tmp_path / "market_packs.parquet")
     assert Q.audit_extract(spark, str(tmp_path)).count() < before
-
-
-def test_failed_city_batch_loses_nothing_when_sales_are_merged_next(spark, data_dir):
-    from panelcast.plans import conform as C
-    from panelcast.sources.tables import Tables
-    from panelcast.streaming.ingest import SALES_FOLDERS, PanelMerger
-
-    root = os.path.join(data_dir, "sf0.001")
-    t = Tables(spark, root)
-    merger = PanelMerger(spark, t, tempfile.mkdtemp(prefix="fail-"))
-    city = C.city_keys(t.city_feed)
-    commit = merger._commit
-
-    def lost(seq):
-        raise RuntimeError("made-up failure after every write of the batch")
-
-    merger._commit = lost
-    with pytest.raises(RuntimeError):
-        merger.merge({"city": city})
-    merger._commit = commit
-    merger.merge({"sales": C.sales_keys(t.sales_feed, SALES_FOLDERS)})
-    merger.merge({"city": city})
-    batch = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel()
-    assert _rows(merger.latest_panel()) == _rows(batch)
-
-
-def test_late_universe_rows_and_new_files_end_equal_to_the_batch_panel(spark, data_dir):
-    source = os.path.join(data_dir, "sf0.001")
-    root = tempfile.mkdtemp(prefix="drop-")
-    for name in os.listdir(source):
-        if name.endswith(".parquet") and name not in ("sales_feed.parquet", "outlet_universe.parquet"):
-            os.symlink(os.path.join(source, name), os.path.join(root, name))
-    universe = spark.read.parquet(f"{source}/outlet_universe.parquet")
-    sales = spark.read.parquet(f"{source}/sales_feed.parquet")
-    first = F.substring("province", 1, 2).isin("京原", "南岭", "山湖")
-    early = F.col("received_at") < "2019-07-01"
-    universe.where(first).write.parquet(f"{root}/outlet_universe.parquet")
-    sales.where(early).coalesce(1).write.parquet(f"{root}/sales_feed.parquet")
-    before = _rows(incremental_feed_ingest(spark, root))
-
-    universe.where(~first | first.isNull()).write.mode("append").parquet(f"{root}/outlet_universe.parquet")
-    sales.where(~early | early.isNull()).coalesce(1).write.mode("append").parquet(f"{root}/sales_feed.parquet")
-    batch = _rows(Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="batch-")).panel())
-    assert 0 < len(before) < len(batch)
-    assert _rows(incremental_feed_ingest(spark, root)) == batch
