@@ -140,15 +140,6 @@ def month_label(n: Column) -> Column:
     return ((n / 12).cast("int") * 100 + n % 12 + 1).cast("string")
 
 
-def null_safe_on(left, right, keys: Sequence[str]) -> Column:
-    """Join condition matching nulls to nulls on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def clamp_upper(c: Column, hi) -> Column:
     """Cap at ``hi``, keeping nulls (``least`` would skip them)."""
     return F.when(c > hi, F.lit(hi)).otherwise(c)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import null_safe_on
+from panelcast.sources.stages import checkpoint_root
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
@@ -50,49 +50,53 @@ def first_non_null(c: str, order: Column | None = None, alias: str | None = None
     return agg.alias(alias or c)
 
 
-def join_nearest(targets: DataFrame, donors: DataFrame, by: Sequence[str], on: str,
-                 donor_cols: Sequence[str]) -> DataFrame:
+def _nearest_values(values: DataFrame, by: Sequence[str], on: str) -> DataFrame:
+    """Add ``__below`` and ``__above`` to distinct values: the next ones on either side that have donors.
+
+    The values are range-partitioned, so a large group spans several tasks. Inside a partition a
+    window finds the neighbours; at its borders they come from one row per partition and group.
+    """
+    n = max(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = (values.repartitionByRange(n, *by, on).withColumn("__part", F.spark_partition_id())
+              .withColumn("__dv", F.when(F.col("__n") > 0, F.col(on))).checkpoint())
+    inside = Window.partitionBy("__part", *by).orderBy(on)
+    local = (ranged.withColumn("__below", F.last("__dv", True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("__above", F.first("__dv", True).over(inside.rowsBetween(1, Window.unboundedFollowing))))
+    ends = ranged.groupBy("__part", *by).agg(F.min("__dv").alias("__lo"), F.max("__dv").alias("__hi"))
+    across = Window.partitionBy(*by).orderBy("__part")
+    ends = ends.select("__part", *by,
+                       F.last("__hi", True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+                       F.first("__lo", True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("__after"))
+    return join_null_safe(local, ends, ["__part", *by], "inner").select(
+        *by, on, "__n", F.coalesce("__below", "__before").alias("__below"), F.coalesce("__above", "__after").alias("__above"))
+
+
+def join_nearest(targets: DataFrame, donors: DataFrame, by: Sequence[str], on: str, donor_cols: Sequence[str],
+                 leave_out: bool = False) -> DataFrame:
     """For each target row, every donor of the same ``by`` group nearest in ``on``.
 
-    Ties at the same smallest gap are all kept, whether they lie on one side
-    or on both. Instead of pairing each target with every donor, targets and
-    donors are sorted together per group: the nearest donor below and above a
-    target are the last donor value before it and the first after it, found by
-    two running windows. The donors with those values are then fetched by an
-    equi-join, so the work is linear in targets plus donors.
+    Ties at the same smallest gap are all kept, whether they lie on one side or on both. No target
+    is paired with every donor: the distinct values of ``on`` are put in order, each finds its neighbours
+    there, and the donors with those values are fetched by an equi-join. Both inputs are written
+    first, so the values joined on are the same ones.
 
-    Returns the target columns plus ``donor_cols`` (renamed ``donor_<c>``) and
-    ``donor_<on>``.
+    With ``leave_out``, every target is a donor itself and gets the nearest others: those that
+    differ in ``donor_cols``. Returns the target columns plus ``donor_cols`` (renamed
+    ``donor_<c>``) and ``donor_<on>``. A null ``on`` has no match.
     """
-    tcols = targets.columns
-    t = targets.select(*[F.col(c) for c in tcols], F.col(on).alias("__v"),
-                       F.lit(0).alias("__is_donor"), F.monotonically_increasing_id().alias("__tid"))
-    d = (donors.select(*by, F.col(on).alias("__v")).where(F.col("__v").isNotNull())
-         .distinct().withColumn("__is_donor", F.lit(1)))
-    both = t.unionByName(d, allowMissingColumns=True)
-    # Donors sort before targets of equal value so that an exact match is
-    # the "below" neighbour with gap 0.
-    w_up = Window.partitionBy(*by).orderBy(F.col("__v"), F.col("__is_donor").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_down = Window.partitionBy(*by).orderBy(F.col("__v"), F.col("__is_donor").desc()) \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    dv = F.when(F.col("__is_donor") == 1, F.col("__v"))
-    nb = (both.withColumn("__below", F.last(dv, ignorenulls=True).over(w_up))
-              .withColumn("__above", F.first(dv, ignorenulls=True).over(w_down))
-              .where(F.col("__is_donor") == 0))
-    gap_b = F.abs(F.col("__v") - F.col("__below"))
-    gap_a = F.abs(F.col("__above") - F.col("__v"))
-    best = F.least(gap_b, gap_a)
-    picks = nb.select(
-        *tcols, "__tid", "__v",
-        F.explode(F.array_distinct(F.array_compact(F.array(
-            F.when(gap_b == best, F.col("__below")),
-            F.when(gap_a == best, F.col("__above")))))).alias("__dv"))
-    dsel = donors.select(*by, F.col(on).alias("__dv"),
-                         *[F.col(c).alias(f"donor_{c}") for c in donor_cols],
-                         F.col(on).alias(f"donor_{on}"))
-    out = picks.join(dsel, [*by, "__dv"], "inner")
-    return out.drop("__tid", "__v", "__dv")
-
-
-__all__ = ["join_null_safe", "first_non_null", "join_nearest", "null_safe_on"]
+    checkpoint_root(targets.sparkSession)
+    t = targets.where(F.col(on).isNotNull()).checkpoint()
+    d = donors.where(F.col(on).isNotNull()).select(*by, on, *[c for c in donor_cols if c not in by]).distinct().checkpoint()
+    values = (t.select(*by, on).withColumn("__n", F.lit(0)).unionByName(d.select(*by, on).withColumn("__n", F.lit(1)))
+              .groupBy(*by, on).agg(F.sum("__n").alias("__n")))
+    below, above, v = F.col("__below"), F.col("__above"), F.col(on)
+    best = F.least(v - below, above - v)
+    sides = F.array_compact(F.array(F.when(v - below == best, below), F.when(above - v == best, above)))
+    near = _nearest_values(values, by, on).select(
+        *by, on, F.explode(F.when(F.col("__n") > int(leave_out), F.array(v)).otherwise(sides)).alias("__dv"))
+    held = d.select(*by, F.col(on).alias("__dv"), *[F.col(c).alias(f"donor_{c}") for c in donor_cols],
+                    F.col(on).alias(f"donor_{on}"))
+    out = t.join(near, [*by, on]).join(held, [*by, "__dv"]).select(*targets.columns, *held.columns[len(by) + 1:])
+    if leave_out:
+        out = out.where(~F.struct(*donor_cols).eqNullSafe(F.struct(*[F.col(f"donor_{c}").alias(c) for c in donor_cols])))
+    return out

@@ -311,3 +311,24 @@ def project_other_cities(projected: DataFrame, matches: DataFrame, donor_sales:
     own = city_sales(projected)
     return (own.unionByName(scaled).groupBy(*CELL).agg(F.sum("sales").alias("sales"))
             .select(*CELL, "sales"))
+
+
+def city_projection_backtest(donor_sales: DataFrame, slope_cap: float | None) -> DataFrame:
+    """Each sampled city's quarterly sales beside what its nearest other donor city would give.
+
+    The estimate is made as for a city outside the sample: the donors' sales times the size
+    ratio, capped. A city's own sales never enter it, except through the cap. A city without another donor in its tier has none.
+    """
+    city = ["province", "city", "tier"]
+    cities = donor_sales.select(*city, "city_size").distinct()
+    m = join_nearest(cities, cities, ["tier"], "city_size", ["province", "city"], leave_out=True)
+    slope = F.coalesce(F.try_divide("city_size", "donor_city_size"), F.lit(1.0))
+    m = m.select(*city, "donor_province", "donor_city", (clamp_upper(slope, slope_cap) if slope_cap is not None else slope).alias("slope"))
+    sales = donor_sales.groupBy("quarter", *city).agg(F.sum("sales").alias("sales"))
+    given = sales.select("quarter", F.col("province").alias("donor_province"), F.col("city").alias("donor_city"), "tier",
+                         F.col("sales").alias("donor_sales"))
+    j = sales.join(m, city, "left").join(given, ["quarter", "donor_province", "donor_city", "tier"], "left")
+    estimate = F.coalesce("donor_sales", F.lit(0.0)) * F.col("slope")
+    out = j.groupBy("quarter", *city).agg(F.count("donor_city").alias("n_donors"), F.first("sales").alias("sales"),
+                                          F.sum(estimate).alias("sales_est"))
+    return out.withColumn("ratio", F.try_divide("sales_est", "sales"))

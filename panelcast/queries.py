@@ -323,6 +323,12 @@ def project_other_cities(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).projected_universe()
 
 
+def city_projection_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled cities estimated from their nearest other donor city, beside their own sales."""
+    p = pipeline(spark, root)
+    return J.city_projection_backtest(p.donor_sales(), p.slope_cap()["p90"])
+
+
 # -- price, deliver, review ---------------------------------------------------------
 
 def price_ladder(spark: SparkSession, root: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_other_cities_scaled_from_nearest_donor(spark):
     assert (out["A"], out["B"], out["C"]) == (10.0, 60.0, 60.0) and math.isclose(out["D"], 156.0)
 
 
+def test_backtest_leaves_each_city_out_of_its_own_estimate(spark):
+    rows = [("2019Q1", "P", "A", 1, 100.0, 10.0), ("2019Q1", "P", "B", 1, 300.0, 60.0), ("2019Q2", "P", "A", 1, 100.0, 5.0), ("2019Q1", "P", "E", 2, 7.0, 1.0)]
+    donors = spark.createDataFrame(rows, "quarter string, province string, city string, tier int, city_size double, sales double")
+    for cap, b in ((None, 30.0), (2.0, 20.0)):
+        got = {(r["quarter"], r["city"]): (r["n_donors"], r["sales_est"]) for r in J.city_projection_backtest(donors, cap).collect()}
+        assert got.pop(("2019Q1", "A"))[0] == 1 and math.isclose(J.city_projection_backtest(donors, cap).where("city = 'A' and quarter = '2019Q1'").first()["sales_est"], 20.0)
+        assert got == {("2019Q1", "B"): (1, b), ("2019Q2", "A"): (1, 0.0), ("2019Q1", "E"): (0, None)}
+
+
 def test_price_levels_fall_back_in_order(spark):
     def row(q, prov, city, sales, units):
         return (q[:4], q[:4] + "01", q, prov, city, None, "f", "A", "N", "M", "PR", "K", units, sales, 0)

@@ -159,3 +159,22 @@ def test_nearest_keeps_ties_on_both_sides(spark):
             brute += [(t, d) for g, d in gaps if g == best]
     brute.sort()
     assert got == brute == [("X", "A"), ("X", "B"), ("X", "B2"), ("Y", "A"), ("Z", "W")]
+
+
+def test_nearest_in_a_large_group_spans_partitions_and_keeps_ties(spark):
+    rng = random.Random(4)
+    sizes = [float(rng.choice([0, 5, 5, 9])) if i % 3 == 0 else rng.randint(0, 4000) / 2 for i in range(700)]
+    cities = [("1" if i % 10 else "2", f"c{i}", s) for i, s in enumerate(sizes)] + [("3", "alone", 1.0), ("1", "unknown", None)]
+    schema = "tier string, city string, size double"
+    everyone, donors = spark.createDataFrame(cities, schema), [c for i, c in enumerate(cities) if i % 9 == 0]
+
+    def brute(targets, others):
+        for tier, city, size in targets:
+            gaps = [(abs(size - s), d) for t, d, s in donors if t == tier and not (others and d == city)] if size is not None else []
+            yield from ((city, d) for g, d in gaps if g == min(gaps)[0])
+
+    held = spark.createDataFrame(donors, schema)
+    got = [(r.city, r.donor_city) for r in join_nearest(everyone, held, ["tier"], "size", ["city"]).collect()]
+    assert sorted(got) == sorted(brute(cities, False))
+    got = [(r.city, r.donor_city) for r in join_nearest(held, held, ["tier"], "size", ["city"], leave_out=True).collect()]
+    assert sorted(got) == sorted(brute(donors, True))
