@@ -1,20 +1,15 @@
 """Exact k-nearest-neighbour search between two sets of feature vectors.
 
-Pairing every target with every donor grows with their product. Instead the
-search prunes with a one-dimensional bound and stays exact:
-
-* Every vector is projected onto the unit diagonal, ``p = sum(x) / sqrt(M)``.
-  By Cauchy-Schwarz, ``|p(t) - p(f)| <= d(t, f)``, so a donor farther than
-  ``r`` in projection is farther than ``r`` in distance.
-* Donors are bucketed by ``floor(p / r)``; a target joins the (at most three)
-  buckets that overlap ``[p(t) - r, p(t) + r]`` by an equi-join, and keeps the
-  donors inside that band.
-* A target with at least ``k`` candidates within distance ``r`` is resolved:
-  every donor at or below its k-th distance lies in the band, so its top ``k``
-  among candidates is its global top ``k``, ties included. The others retry
-  with an eight times wider radius. A band that covers every donor resolves the
-  target whatever the count, so the loop ends; the number of rounds grows with
-  the logarithm of the spread of the projections, not with the data.
+Pairing every target with every donor grows with their product. Instead the donors are
+indexed by a few of them, the pivots, and the search stays exact:
+
+* Every donor belongs to its nearest pivot, at a known distance. Pivots are drawn by hash, so
+  dense regions get more of them and clusters have similar sizes, however skewed the data.
+* A target's distances to the pivots bound its distance to every donor: by the triangle
+  inequality, ``|d(t, c) - d(f, c)| <= d(t, f)``.
+* The donors of a target's nearest pivot give an upper bound of its k-th distance. A second pass
+  reads only clusters that may hold a nearer donor, and in them only donors whose distance
+  to the pivot allows it. Donors at or below the k-th distance are all among these, ties included.
 * Donors with identical vectors are equally far from every target, so only
   the ``k`` smallest ids of such a group can ever be chosen. Copies are cut to
   those ids first, in two salted steps, so a group of copies holding a large
@@ -30,13 +25,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def squared_distance(a: Column, b: Column) -> Column:
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
+from panelcast.sources.stages import checkpoint_root
+
+#: Pivots of a group, at most; smaller groups have the square root of their donors.
+PIVOTS = 256
+
+
+def distance(a: Column, b: Column) -> Column:
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
 
-def _diagonal_projection(v: Column) -> Column:
-    n = F.greatest(F.size(v), F.lit(1))
-    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x) / F.sqrt(n.cast("double"))
 
 def _dedupe_copies(donors: DataFrame, by: list[str], k: int, salts: int = 64) -> DataFrame:
     salt = F.abs(F.xxhash64("donor_id")) % salts
@@ -47,8 +45,46 @@ def _dedupe_copies(donors: DataFrame, by: list[str], k: int, salts: int = 64) ->
     return (step1.withColumn("__r", F.row_number().over(w2)).where(F.col("__r") <= k)
             .drop("__salt", "__r"))
 
-def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: int = 9,
-        growth: float = 8.0) -> DataFrame:
+
+def _pivots(donors: DataFrame, by: list[str]) -> DataFrame:
+    """One row per group: its pivots' vectors, a bounded number."""
+    sizes = donors.groupBy(*by).agg(F.least(F.lit(PIVOTS), F.ceil(F.sqrt(F.count(F.lit(1))))).alias("__most"))
+    drawn = Window.partitionBy(*by).orderBy(F.xxhash64("donor_id"), "donor_id")
+    chosen = donors.withColumn("__r", F.row_number().over(drawn)).where(F.col("__r") <= PIVOTS)
+    return (chosen.join(sizes, by).where(F.col("__r") <= F.col("__most"))
+            .groupBy(*by).agg(F.collect_list("vec").alias("pivots")))
+
+
+def candidate_pairs(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: int = 9) -> DataFrame:
+    """Pairs of a target and a donor that may be among its ``k`` nearest, with their distance."""
+    checkpoint_root(targets.sparkSession)
+    d = _dedupe_copies(donors.select(*by, "donor_id", "vec"), by, k).checkpoint()
+    pivots = F.broadcast(_pivots(d, by).checkpoint())
+    far = F.transform("pivots", lambda p: distance(F.col("vec"), p))
+    nearest = F.array_min(F.transform("far", lambda x, i: F.struct(x.alias("away"), i.alias("cluster"))))
+    d = d.join(pivots, by).withColumn("far", far).withColumn("__n", nearest)
+    d = d.select(*by, "donor_id", F.col("vec").alias("dvec"), "__n.cluster", "__n.away").checkpoint()
+    t = targets.select(*by, "target_id", "vec").join(pivots, by).withColumn("far", far).drop("pivots")
+    t = t.withColumn("cluster", nearest["cluster"]).checkpoint()
+
+    apart = F.round(distance(F.col("vec"), F.col("dvec")), digits)
+    order = Window.partitionBy(*by, "target_id").orderBy("bound")
+    first = (t.join(d, [*by, "cluster"]).select(*by, "target_id", apart.alias("bound"))
+             .withColumn("__r", F.row_number().over(order)).where(F.col("__r") <= k).where(F.col("__r") == k).drop("__r"))
+    clusters = d.groupBy(*by, "cluster").agg(F.min("away").alias("low"), F.max("away").alias("high"))
+    clusters = clusters.groupBy(*by).agg(F.collect_list(F.struct("cluster", "low", "high")).alias("clusters"))
+    # A little more than the bound, as distances are rounded.
+    bound = F.coalesce("bound", F.lit(float("inf"))) * (1 + 1e-9) + 2 * 10.0 ** -digits
+    t = t.join(first, [*by, "target_id"], "left").withColumn("bound", bound).join(F.broadcast(clusters), by)
+    to = lambda c: F.get("far", c["cluster"])
+    near = F.filter("clusters", lambda c: (to(c) - F.col("bound") <= c["high"]) & (to(c) + F.col("bound") >= c["low"]))
+    t = (t.select(*by, "target_id", "vec", "bound", F.explode(F.transform(near, lambda c: F.struct(c["cluster"].alias("cluster"), to(c).alias("to")))).alias("c"))
+         .select(*by, "target_id", "vec", "bound", "c.cluster", "c.to"))
+    return (t.join(d, [*by, "cluster"]).where(F.abs(F.col("to") - F.col("away")) <= F.col("bound"))
+            .select(*by, "target_id", "donor_id", apart.alias("distance")))
+
+
+def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: int = 9) -> DataFrame:
     """The ``k`` nearest donors of every target within the same ``by`` group.
 
     ``targets`` has ``by``, ``target_id``, ``vec``; ``donors`` has ``by``,
@@ -57,73 +93,11 @@ def knn(targets: DataFrame, donors: DataFrame, by: list[str], k: int, digits: in
     ``distance``. A target gets fewer than ``k`` rows only when its group has
     fewer than ``k`` donors.
     """
-    spark = targets.sparkSession
-    d = _dedupe_copies(donors.select(*by, "donor_id", "vec"), by, k)
-    # Donors and each round's results are written to the checkpoint folder:
-    # every round reads them, and nothing stays cached after the search.
-    d = d.withColumn("p", _diagonal_projection(F.col("vec"))).checkpoint()
-    t = targets.select(*by, "target_id", "vec").withColumn("p", _diagonal_projection(F.col("vec")))
-
-    span = (d.groupBy(*by).agg(F.min("p").alias("pmin"), F.max("p").alias("pmax"),
-                               F.count(F.lit(1)).alias("nd")))
-    stats = span.collect()
-    if not stats:
-        return spark.createDataFrame([], _result_schema(targets, by))
-    # Start with a band that holds about 16k donors on average: a wider first
-    # band costs a few more distances per target and saves whole rounds.
-    widest = max((r["pmax"] - r["pmin"]) for r in stats)
-    densest = max(stats, key=lambda r: r["nd"])
-    r0 = (densest["pmax"] - densest["pmin"]) * 16.0 * k / max(densest["nd"], 1)
-    radius = r0 if r0 > 0 else (widest if widest > 0 else 1.0)
-
-    t = t.join(span, by, "inner").checkpoint()
-    # No target needs a radius beyond its distance (in projection) to the far
-    # end of its group's donors; at that radius every target is resolved.
-    reach = t.agg(F.max(F.greatest(F.col("p") - F.col("pmin"), F.col("pmax") - F.col("p")))
-                  .alias("r")).first()["r"] or 0.0
-    pending = t
-    resolved: list[DataFrame] = []
-    while True:
-        w = float(radius)
-        lo = F.floor((F.col("p") - w) / w).cast("long")
-        hi = F.floor((F.col("p") + w) / w).cast("long")
-        tb = pending.withColumn("bucket", F.explode(F.sequence(lo, hi)))
-        db = d.select(*by, F.col("donor_id"), F.col("vec").alias("dvec"), F.col("p").alias("dp"),
-                      F.floor(F.col("p") / w).cast("long").alias("bucket"))
-        cand = (tb.join(db, [*by, "bucket"], "inner")
-                .where(F.abs(F.col("p") - F.col("dp")) <= w)
-                .select(*by, "target_id", "donor_id", "pmin", "pmax", "p",
-                        F.round(F.sqrt(squared_distance(F.col("vec"), F.col("dvec"))), digits)
-                        .alias("distance")))
-        per_t = Window.partitionBy(*by, "target_id")
-        final = w >= reach
-        ranked = (cand
-                  .withColumn("__within", F.sum(F.when(F.col("distance") <= w, 1).otherwise(0))
-                              .over(per_t))
-                  .withColumn("rank", F.row_number().over(per_t.orderBy("distance", "donor_id")))
-                  .where((F.col("__within") >= k) | F.lit(final))
-                  .where(F.col("rank") <= k)
-                  .select(*by, "target_id", F.col("rank").cast("int"), "donor_id", "distance")
-                  .checkpoint())
-        resolved.append(ranked)
-        if final:
-            break
-        # The unresolved targets are written to the checkpoint folder, so each
-        # round's plan starts from them instead of nesting every earlier round.
-        pending_next = pending.join(ranked.select(*by, "target_id").distinct(), [*by, "target_id"],
-                                    "left_anti").checkpoint()
-        if pending_next.count() == 0:
-            break
-        pending = pending_next
-        radius = min(radius * growth, max(reach, radius))
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return out
-
-def _result_schema(targets: DataFrame, by: list[str]) -> str:
-    fields = ", ".join(f"{c} {targets.schema[c].dataType.simpleString()}" for c in by)
-    return f"{fields}, target_id string, rank int, donor_id string, distance double"
+    order = Window.partitionBy(*by, "target_id").orderBy("distance", "donor_id")
+    return (candidate_pairs(targets, donors, by, k, digits)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(*by, "target_id", "rank", "donor_id", "distance"))
+
 
 def sequential_weights(edges: DataFrame, by: list[str]) -> DataFrame:
     """Inverse-distance weights, each normalised against the ones before it.
@@ -153,6 +127,7 @@ def sequential_weights(edges: DataFrame, by: list[str]) -> DataFrame:
                     F.col("z.nb.donor_id").alias("donor_id"),
                     F.col("z.nb.distance").alias("distance"), F.col("z.ws").alias("weight")))
 
+
 def normalized_weights(edges: DataFrame, by: list[str]) -> DataFrame:
     """Inverse-distance weights that sum to one per target."""
     r = 1.0 / (F.col("distance") + 1.0)

@@ -32,7 +32,6 @@ from panelcast.functions.columns import clamp_upper, in_window, period_parts, sh
 from panelcast.operators.neighbors import knn, normalized_weights, sequential_weights
 from panelcast.operators.stats import approx_percentiles, exact_percentiles
 from panelcast.plans.conform import PANEL_COLUMNS, PANEL_KEY
-from panelcast.sources.stages import checkpoint_root
 
 PANEL_OUT = [*PANEL_COLUMNS, "is_imputed"]
 
@@ -108,25 +107,24 @@ def _scaled(v: DataFrame) -> DataFrame:
     return v.withColumn("vec", scaled)
 
 
-def donor_neighbors(rows: DataFrame, spec: GapSpec, mode: str = "sequential") -> DataFrame:
-    """Each target's k nearest donors, their distance and weight.
-
-    ``mode="sequential"`` normalises each weight against the ones already
-    set (they need not sum to one); ``"normalized"`` makes them sum to one.
-    """
+def donor_edges(rows: DataFrame, spec: GapSpec) -> DataFrame:
+    """Each target's k nearest donors and their distance."""
     months = profile_months(rows, spec)
     v = _scaled(profile_vectors(rows, spec, months))
     targets = v.where(F.col("is_target") == 1).select("cohort", F.col("facility_id").alias("target_id"), "vec")
     donors = v.where(F.col("is_target") == 0).select("cohort", F.col("facility_id").alias("donor_id"), "vec")
-    checkpoint_root(rows.sparkSession)
-    edges = knn(targets, donors, ["cohort"], spec.k)
-    if mode == "sequential":
-        out = sequential_weights(edges, ["cohort"])
-    elif mode == "normalized":
-        out = normalized_weights(edges, ["cohort"])
-    else:
-        raise ValueError(f"unknown weight mode {mode!r}")
-    return out.select("cohort", "target_id", F.col("rank").cast("int"), "donor_id", "distance", "weight")
+    return knn(targets, donors, ["cohort"], spec.k)
+
+
+def weigh_edges(edges: DataFrame, mode: str = "sequential") -> DataFrame:
+    """Add each donor's weight.
+
+    ``mode="sequential"`` normalises each weight against the ones already
+    set (they need not sum to one); ``"normalized"`` makes them sum to one.
+    """
+    weights = {"sequential": sequential_weights, "normalized": normalized_weights}
+    return weights[mode](edges, ["cohort"]).select(
+        "cohort", "target_id", "rank", "donor_id", "distance", "weight")
 
 
 # --------------------------------------------------------------------------

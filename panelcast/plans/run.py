@@ -129,8 +129,9 @@ class Pipeline:
         return I.sales_profiles(self.cohort(name), self.gap_spec(name))
 
     def neighbors(self, name: str, mode: str = "sequential") -> DataFrame:
-        return self.stage(f"neighbors_{name}_{mode}",
-                          lambda: I.donor_neighbors(self.cohort(name), self.gap_spec(name), mode))
+        """Each target's donors with their weights; the search is done once for every mode."""
+        edges = self.stage(f"edges_{name}", lambda: I.donor_edges(self.cohort(name), self.gap_spec(name)))
+        return I.weigh_edges(edges, mode)
 
     def series(self, name: str, mode: str = "sequential") -> DataFrame:
         return I.donor_series(self.neighbors(name, mode), self.cohort(name))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from panelcast.operators.neighbors import knn, normalized_weights, sequential_weights
+from panelcast.operators.neighbors import candidate_pairs, knn, normalized_weights, sequential_weights
 from panelcast.operators.relational import first_non_null, join_nearest, join_null_safe
 from panelcast.operators.stats import exact_percentiles, group_spearman
 
@@ -122,6 +122,22 @@ def test_knn_matches_brute_force_with_ties_and_copies(spark):
             assert math.isclose(dist, ref, rel_tol=1e-12, abs_tol=1e-9)
 
 
+def test_knn_compares_few_pairs_on_skewed_data(spark):
+    """One facility of a thousand times the usual size must not widen the search for the others."""
+    rng = random.Random(9)
+    kinds = [[rng.choice([0.0, 1.0, 30.0]) * rng.random() for _ in range(5)] for _ in range(25)]
+    vector = lambda: [x + rng.random() / 10 for x in rng.choice(kinds)]
+    donors = [(f"d{i:04d}", vector()) for i in range(2000)] + [("huge", [40_000.0] * 5)]
+    targets = [(f"t{i:03d}", vector()) for i in range(200)]
+    frame = lambda rows, name: spark.createDataFrame([("c", a, v) for a, v in rows], f"g string, {name} string, vec array<double>")
+    t, d = frame(targets, "target_id"), frame(donors, "donor_id")
+    assert candidate_pairs(t, d, ["g"], 3).count() < 0.1 * len(targets) * len(donors)
+    got = {}
+    for r in knn(t, d, ["g"], 3).orderBy("target_id", "rank").collect():
+        got.setdefault(r["target_id"], []).append(r["donor_id"])
+    assert got == {a: [x for x, _ in found] for a, found in _brute_knn(targets, donors, 3).items()}
+
+
 def test_knn_scaled_example(spark):
     # Donors A..D and one target; months scaled by the donors' sample sd.
     xs = {"A": [0, 0, 5], "B": [0, 100, 5], "C": [2, 0, 5], "D": [2, 300, 5]}
