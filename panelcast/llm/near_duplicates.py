@@ -9,12 +9,13 @@ whole sets.
 
 Only the components of the links are asked for, so links inside a component
 already found need no check. First each group is verified against a few others,
-which gathers near copies around common centres. What may still link two
-components is then found between these clusters: as Jaccard distances obey the
-triangle inequality, clusters with distant centres have no link. Of the others,
-the members of one are checked against blocks of the other's. A large group of
-copies costs a few checks for each copy, not a row for each pair, and no link
-between two components is missed.
+which gathers most near copies. What may still link two components is then
+looked for around leaders: of the groups that have a first shingle in common, one leads, and
+all groups that follow it for some shingle gather there. Where few gather, the shingles that
+any two have in common are counted, and most pairs turn out too different. Where many gather, as around
+variants of one template, pairs aren't listed at all: the members' whole sets are compared in
+blocks of a bounded size. So a group of copies costs a few rows for each copy, not one for each
+pair, and no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ ORDER_SLOTS = 1 << 18
 WANTED_SLOTS = 1 << 26
 #: A shingle proposes so many of its groups to the others, and each group is verified against the best few.
 DRAWS, TRIED = 6, 3
+#: Groups around a leader whose pairs are listed, at most, and pairs of members that two groups expand to.
+FEW_GROUPS, FEW_PAIRS = 32, 16
 #: Shingles of a block of sets that one task compares with another block: 16 MB.
 BLOCK_SHINGLES = 1 << 21
 
@@ -138,19 +141,15 @@ def similar_components(documents: DataFrame, shingle: int = 5, percent: int = 80
     leaders = members.groupBy("group").agg(F.min("node").alias("leader"))
     pairs = members.join(leaders, "group").where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     sets = lambda nodes: _whole_sets(texts, nodes, shingle, level)
-    links = _compared(sets, pairs.union(_partners(shared, leaders, percent))).where(_alike(F.lit(percent))).select("a", "b").checkpoint()
+    links = _compared(sets, pairs.union(_partners(shared, leaders, percent))).where(_alike(percent)).select("a", "b")
     found = components(links)
-    placed = _clusters(members, links, found).checkpoint()
-
-    near = F.greatest(F.lit(0), 100 - (100 - percent) * (1 + F.col("wide_a").cast("int") + F.col("wide_b").cast("int")))
-    close = (_compared(sets, _cluster_pairs(shared, placed, percent)).where(_alike(near))
-             .select("a", "b", (F.col("wide_a") | F.col("wide_b")).alias("wide"), _alike(F.lit(percent)).alias("linked")).checkpoint())
-    found = components(close.where("linked").select("a", "b").union(found.select("node", "root")))
-    root = lambda x: found.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
-    unclear = (close.where("wide and not linked").join(root("a"), "a", "left").join(root("b"), "b", "left")
-               .where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b").checkpoint())
-    if not unclear.isEmpty():
-        found = components(_links_of_members(sets, unclear, placed, percent).union(found.select("node", "root")))
+    members = members.join(found, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+
+    listed, gathered = _candidates(shared, members, percent)
+    gathered = _in_blocks(gathered)
+    whole = sets(listed.select(F.explode(F.array("a", "b")).alias("node")).union(gathered.select("node"))).checkpoint()
+    links = _compared(lambda _: whole, listed).where(_alike(percent)).select("a", "b").union(_links_in_blocks(whole, gathered, percent))
+    found = components(links.union(found.select("node", "root")))
 
     rows = described.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -172,35 +171,39 @@ def _partners(shared: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= TRIED).select("a", "b"))
 
 
-def _clusters(members: DataFrame, links: DataFrame, found: DataFrame) -> DataFrame:
-    """Each set with its component and a centre: itself or the set with most links among those it links with.
-
-    `wide` says whether the centre has other sets around it.
-    """
-    ends = links.union(links.select("b", "a"))
-    ends = ends.union(ends.select("a", "a")).distinct()
-    degree = ends.groupBy("b").agg(F.count("*").alias("degree"))
-    centres = ends.join(degree, "b").groupBy(F.col("a").alias("node")).agg(F.max(F.struct("degree", "b"))["b"].alias("centre"))
-    placed = (members.join(found, "node", "left").join(centres, "node", "left")
-              .select("node", "group", "size", F.coalesce("root", "node").alias("root"), F.coalesce("centre", "node").alias("centre")))
-    return placed.join(placed.groupBy("centre").agg(F.max(F.expr("node != centre")).alias("wide")), "centre")
-
-
-def _cluster_pairs(shared: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
-    """Centres (a, b) of clusters in different components with members that share first shingles or a group."""
-    cluster = ["centre", "root", "wide"]
-    entries = (shared.join(placed.select("group", *cluster).distinct(), "group").select("token", F.lit(False).alias("same_group"), *cluster, "size")
-               .union(placed.select("group", F.lit(True), *cluster, "size"))
-               .groupBy("token", "same_group", *cluster).agg(F.min("size").alias("low"), F.max("size").alias("high")))
-    key = ["token", "same_group"]
-    mixed = entries.groupBy(*key).agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first != last")
-    entries = entries.join(mixed.select(*key), key).checkpoint()
-    side = lambda x: entries.select(*key, F.col("centre").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("root", "wide", "low", "high")))
-    return (side("a").join(side("b"), key).where("root_a < root_b")
-            .where((percent * F.col("low_a") <= 100 * F.col("high_b")) & (percent * F.col("low_b") <= 100 * F.col("high_a")))
-            .groupBy("a", "b", "wide_a", "wide_b")
-            .agg(F.count("*").alias("common"), F.max("same_group").alias("same_group"), F.min("low_a").alias("size_a"), F.min("low_b").alias("size_b"))
-            .where(F.col("same_group") | F.col("wide_a") | F.col("wide_b") | _possible(percent)).select("a", "b", "wide_a", "wide_b"))
+def _bands(percent: int):
+    """Two bands of size, the set's own and the next. Sets that are similar enough by size meet in one that is either's own."""
+    band = F.floor(F.log("size") / float(np.log(101 / percent)))
+    return F.explode(F.array(F.struct(band.alias("band"), F.lit(True).alias("own")), F.struct((band + 1).alias("band"), F.lit(False).alias("own"))))
+
+
+def _candidates(shared: DataFrame, members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What may link two components: pairs of sets (a, b), and sets that gather at a place (place, node, size, root)."""
+    groups = members.groupBy("group").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("n")).checkpoint()
+    entries = shared.join(groups, "group")
+    tokens = (entries.groupBy("token").agg(F.min("first").alias("least"), F.max("last").alias("most"), F.min(F.struct(F.xxhash64("group"), "group"))["group"].alias("leader"))
+              .where("least != most").select("token", "leader"))
+    entries = (entries.select("token", "group", "size").join(tokens, "token").withColumn("b", _bands(percent))
+               .select("leader", "b.band", "b.own", "token", "group", "size").checkpoint())
+    place = ["leader", "band"]
+    around = entries.select(*place, "group").distinct()
+    many = around.groupBy(*place).count().withColumn("many", F.col("count") > FEW_GROUPS).drop("count").checkpoint()
+
+    few = entries.join(many.where("not many"), place)
+    side = lambda x: few.select("token", "band", F.col("group").alias(x), F.col("size").alias(f"size_{x}"), F.col("own").alias(f"own_{x}"))
+    pairs = (side("a").join(side("b"), ["token", "band"]).where("a < b and (own_a or own_b)").where(_close(percent))
+             .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")).where(_possible(percent)))
+    count = lambda x: groups.select(F.col("group").alias(x), F.col("n").alias(f"n_{x}"))
+    pairs = (pairs.join(count("a"), "a").join(count("b"), "b")
+             .select("a", "b", (F.col("n_a") * F.col("n_b") <= FEW_PAIRS).alias("few")).checkpoint())
+    of = lambda x: members.select(F.col("group").alias(x), F.col("node").alias(f"node_{x}"), F.col("root").alias(f"root_{x}"))
+    listed = (pairs.where("few").join(of("a"), "a").join(of("b"), "b").where("root_a != root_b")
+              .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")))
+
+    gathered = (around.join(many.where("many"), place).select(F.xxhash64(*place).alias("place"), "group")
+                .union(pairs.where("not few").select(F.xxhash64("a", "b").alias("place"), F.explode(F.array("a", "b")).alias("group")))
+                .union(groups.where("first != last").select(F.xxhash64("group", F.lit("own")), "group")))
+    return listed, gathered.join(members, "group").select("place", "node", "size", "root")
 
 
 def _whole_sets(texts: DataFrame, nodes: DataFrame, shingle: int, level) -> DataFrame:
@@ -236,48 +239,48 @@ def _alike(percent):
     return (100 + percent) * F.col("common") >= percent * (F.col("size_a") + F.col("size_b"))
 
 
-def _links_of_members(sets, pairs: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members of the paired clusters: for each member of the smaller one and block of the other, one if there is any.
+def _in_blocks(gathered: DataFrame) -> DataFrame:
+    """Deal each place's sets into blocks (place, part, block, node, root, asks, held).
 
-    Both sides are cut into blocks of bounded size, so a task holds two blocks whatever the clusters' sizes.
+    A link between components has an end outside the place's largest one, so only the sets outside it
+    ask, and all are held. Both sides are cut, so a task gets two blocks however many sets gather.
     """
-    weight = placed.groupBy("centre").agg(F.sum("size").alias("weight"))
-    side = lambda x: weight.select(F.col("centre").alias(x), F.struct("weight", "centre").alias(f"of_{x}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").select(
-        F.least("of_a", "of_b")["centre"].alias("centre"), F.greatest("of_a", "of_b").alias("other"))
-    asked = pairs.join(placed, "centre").select("node", "size", F.col("other.centre").alias("target"), F.col("other.weight").alias("weight"))
+    gathered = gathered.distinct().checkpoint()
+    roots = gathered.groupBy("place", "root").agg(F.sum("size").alias("weight"))
+    places = roots.groupBy("place").agg(F.count("*").alias("n"), F.max(F.struct("weight", "root"))["root"].alias("largest"),
+                                        F.sum("weight").alias("held"), (F.sum("weight") - F.max("weight")).alias("asked")).where("n > 1")
     cut = lambda total: F.ceil(F.col(total) / BLOCK_SHINGLES).cast("int")
-    targets = (asked.groupBy("target").agg(F.sum("size").alias("load"), F.max("weight").alias("weight"))
-               .select("target", cut("load").alias("parts"), cut("weight").alias("blocks")).checkpoint())
+    rows = gathered.join(places.select("place", "largest", cut("asked").alias("parts"), cut("held").alias("blocks")), "place")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    asked = asked.join(targets, "target").select("node", "target", one("parts").alias("part"), each("blocks").alias("block")).checkpoint()
-    held = (placed.join(targets, F.col("centre") == F.col("target"))
-            .select("node", "target", each("parts").alias("part"), one("blocks").alias("block")).checkpoint())
-    found = sets(asked.select("node").union(held.select("node")))
-    key = ["target", "part", "block"]
-
-    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        links = []
-        if len(asked) and len(held):
-            held_sets = held["tokens"].combine_chunks()
-            sizes = np.asarray(held_sets.value_lengths()).astype(np.int64)
-            tokens, owner = np.asarray(held_sets.flatten()), np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(tokens, kind="stable")
-            tokens, owner = tokens[order], owner[order]
-            names = np.asarray(held["node"])
-            for node, one in zip(asked["node"].to_pylist(), asked["tokens"].combine_chunks()):
-                one = np.asarray(one.values)
-                first = np.searchsorted(tokens, one)
-                count = np.searchsorted(tokens, one, "right") - first
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                common = np.bincount(owner[at], minlength=len(sizes))
-                linked = np.flatnonzero((100 + percent) * common >= percent * (sizes + len(one)))
-                if len(linked):
-                    links.append((node, int(names[linked[0]])))
+    key = ["place", "part", "block"]
+    held = rows.select("place", each("parts").alias("part"), one("blocks").alias("block"), "node", "root", F.lit(False).alias("asks"), F.lit(True).alias("held"))
+    asks = rows.where("root != largest").select("place", one("parts").alias("part"), each("blocks").alias("block"), "node", "root", F.lit(True), F.lit(False))
+    return held.union(asks).groupBy(*key, "node", "root").agg(F.max("asks").alias("asks"), F.max("held").alias("held")).checkpoint()
+
+
+def _links_in_blocks(whole: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components in each pair of blocks."""
+    def compare(rows: pa.Table) -> pa.Table:
+        found = rows["tokens"].combine_chunks()
+        sizes = np.asarray(found.value_lengths()).astype(np.int64)
+        bounds = np.append(0, np.cumsum(sizes))
+        tokens, held = np.asarray(found.flatten()), rows["held"].to_numpy()
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.flatnonzero(held[owner])
+        order = order[np.argsort(tokens[order], kind="stable")]
+        known, owner = tokens[order], owner[order]
+        nodes, root, links = rows["node"].to_numpy(), rows["root"].to_numpy().copy(), []
+        for i in np.flatnonzero(rows["asks"].to_numpy()).tolist():
+            one = tokens[bounds[i]:bounds[i + 1]]
+            first = np.searchsorted(known, one)
+            count = np.searchsorted(known, one, "right") - first
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owner[at], minlength=len(sizes))
+            for j in np.flatnonzero(held & (root != root[i]) & ((100 + percent) * common >= percent * (sizes + len(one)))).tolist():
+                if root[j] != root[i]:
+                    links.append((nodes[i], nodes[j]))
+                    root[root == root[j]] = root[i]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    # toDF renames the columns of each side, as both come from the same sets.
-    side = lambda rows, name: rows.join(found, "node").select(*key, "node", "tokens").toDF(*(f"{c}_{name}" for c in key), "node", "tokens")
-    grouped = lambda rows, name: side(rows, name).groupBy(*(f"{c}_{name}" for c in key))
-    return grouped(asked, "asked").cogroup(grouped(held, "held")).applyInArrow(compare, "a long, b long")
+    return rows.join(whole, "node").groupBy("place", "part", "block").applyInArrow(compare, "a long, b long")
