@@ -48,21 +48,29 @@ def vocabulary_bytes(model: str) -> dict[bytes, int]:
 
 
 class ByteEncoder:
-    """Encodes with a byte-level vocabulary; strings of special tokens are ordinary text."""
+    """Encodes with a byte-level vocabulary; strings of special tokens are ordinary text unless `special` says otherwise."""
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, special: bool = False):
         self.ids = vocabulary_bytes(model)
-        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ids, special_tokens={})
+        known = {x["content"]: x["id"] for x in json.loads(model)["added_tokens"]} if special else {}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ids, special_tokens=known)
         self.model, self.own = model, None
 
-    def __call__(self, text: str) -> list[int]:
+    def _slow(self, text: str) -> list[int] | None:
+        """The ids of a text with a very long run of blanks; None for others."""
         if len(text) < 50_000 or not _BLANKS.search(text):
-            return self.fast.encode_ordinary(text)
+            return None
         if self.own is None:
             self.own = Tokenizer.from_str(self.model)
-            self.own.encode_special_tokens = True
+            self.own.encode_special_tokens = not self.fast.special_tokens_set
         return self.own.encode(text, add_special_tokens=False).ids
 
+    def __call__(self, text: str) -> list[int]:
+        return self._slow(text) or self.fast.encode(text, allowed_special="all")
+
+    def array(self, text: str) -> np.ndarray:
+        return np.array(self._slow(text) or self.fast.encode_to_numpy(text, allowed_special="all"), "<u4")
+
 
 class WordEncoder:
     """Encodes with a vocabulary that drops white space, so each distinct word is encoded once."""

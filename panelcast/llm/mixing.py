@@ -54,11 +54,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (3, 1, 2), percen
     """Decide how much of each document a mix takes.
 
     documents has doc_id, source and size, and may have more columns, which
-    stay. Adds source_size, target and taken: the words that the mix takes of
+    stay, but for those that are named like the added ones. Adds source_size, target and taken: the words that the mix takes of
     this row, repeats counted. Each source's sum is its target, rounded. At most
     one document of a source is taken in part. Null and zero sizes give nothing.
-    The choice depends on doc_id and size only, so reruns agree.
+    The choice depends on doc_id and size only, so reruns agree. An empty table gives no row.
     """
+    documents = documents.drop("source_size", "target", "taken")
     mask = (1 << BITS) - 1
     hashed = F.xxhash64("doc_id", "size", F.lit("mix"))
     rows = (documents.withColumn("size", F.coalesce("size", F.lit(0)).cast("long")).withColumn("_hash", hashed)

@@ -8,18 +8,17 @@ that then opens more tightly.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.encoders import ByteEncoder
 from panelcast.llm.words import blocks
 from panelcast.sources.stages import checkpoint_root
 
@@ -27,19 +26,6 @@ from panelcast.sources.stages import checkpoint_root
 END = 0
 #: Pieces that one task packs.
 SHARD = 1 << 17
-#: How the vocabulary's texts are split before merging, and its special token.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
-_encodings: dict[int, tiktoken.Encoding] = {}
-
-
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content, made once in each process."""
-    key = hash(ranks)
-    if key not in _encodings:
-        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
-    return _encodings[key]
 
 
 def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
@@ -87,17 +73,17 @@ def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     return out
 
 
-def tokenised_pieces(documents: DataFrame, ranks: str, room: int) -> DataFrame:
+def tokenised_pieces(documents: DataFrame, tokenizer: str, room: int) -> DataFrame:
     """Cut each document's tokens, with END after them, into pieces of `room`; the first takes the remainder."""
-    with open(ranks, "rb") as file:
+    with open(tokenizer) as file:
         content = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
-        encoder, row = encoding(content.value), TaskContext.get().partitionId() << 40
+        encoder, row = ByteEncoder(content.value, special=True), TaskContext.get().partitionId() << 40
         for batch in blocks(batches):
             out = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), np.uint32(END)).astype("<u4")
+                ids = np.append(encoder.array(text or ""), np.uint32(END)).astype("<u4")
                 bounds = [0, *range((len(ids) - 1) % room + 1, len(ids) + 1, room)]
                 out += [(doc, row, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 row += 1
@@ -106,17 +92,18 @@ def tokenised_pieces(documents: DataFrame, ranks: str, room: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, row long, piece long, start long, length long, ids_crc32 long")
 
 
-def pack_documents(documents: DataFrame, ranks: str, room: int = 2048, shard: int = SHARD) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: str, room: int = 2048, shard: int = SHARD) -> DataFrame:
     """Pack every document into sequences of at most `room` tokens.
 
-    ranks is the path of a byte-level BPE rank file; the calling process reads
-    it. Returns a row for each piece: doc_id, piece, start (tokens of its
+    tokenizer is the path of a byte-level vocabulary in the `tokenizers` format;
+    the calling process reads it. Returns a row for each piece: doc_id, piece, start (tokens of its
     document before it), length, ids_crc32, sequence_id and offset (its place
     in the sequence). Null text is empty: one piece that holds END only. Rows
-    with the same doc_id are packed as separate documents.
+    with the same doc_id are packed as separate documents. Long texts are read
+    whole; an empty table gives no row; other columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
-    pieces = tokenised_pieces(documents, ranks, room).checkpoint()
+    pieces = tokenised_pieces(documents, tokenizer, room).checkpoint()
     shards = -(-pieces.count() // shard) or 1
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:

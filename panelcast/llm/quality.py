@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import slot_counts
+from panelcast.llm.tables import has, slot_counts, slots_seen
 from panelcast.llm.words import Words, blocks, mix, window_starts, windows, words_of
+from panelcast.sources.stages import checkpoint_root
 
 SLOTS = 1 << 18
 #: Scores are counted in so many steps to find the threshold.
 STEPS = 1 << 16
+#: Hashed set of ids: 16 MB. If it is full, more texts are shuffled; the result is the same.
+ID_SLOTS = 1 << 27
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -92,25 +95,62 @@ def _scores(words: Words, ratio: np.ndarray, n: int) -> np.ndarray:
     return total / np.maximum(1, np.diff(bounds))
 
 
+def _id_slots(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(ID_SLOTS)).astype(np.int64)
+
+
+def _hashed(ids: DataFrame) -> np.ndarray:
+    return slots_seen(ids.select("doc_id"), lambda batches: (_id_slots(x["doc_id"]) for x in batches), ID_SLOTS, 1)
+
+
+def _gram_counts(texts: DataFrame, good: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each slot occurs in all texts, and in those whose doc_id is in `good`.
+
+    Texts are picked by a hashed set of the ids, so they need no join. The few that it takes wrongly
+    are found by their ids and subtracted.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+
+    def counted(picked: np.ndarray):
+        bits = share(picked)
+
+        def grams(batches):
+            for batch in blocks(batches):
+                slot, bounds = _ngrams(words_of(batch["text"]), n, SLOTS)
+                chosen = has(bits.value, _id_slots(batch["doc_id"])) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+                yield slot
+                yield slot[np.repeat(chosen, np.diff(bounds))] + SLOTS
+        return grams
+
+    picked = _hashed(good)
+    bits = share(picked)
+    everything, target = slot_counts(texts, counted(picked), 2 * SLOTS).reshape(2, SLOTS)
+    may_be = lambda batches: (x.filter(pa.array(has(bits.value, _id_slots(x["doc_id"])))) for x in batches)
+    wrong = texts.select("doc_id").where("doc_id is not null").mapInArrow(may_be, "doc_id long").join(good, "doc_id", "left_anti").distinct().checkpoint()
+    if not wrong.isEmpty():
+        of_wrong = share(_hashed(wrong))
+        near = texts.where("doc_id is not null").mapInArrow(
+            lambda batches: (x.filter(pa.array(has(of_wrong.value, _id_slots(x["doc_id"])))) for x in batches), texts.schema)
+        target = target - slot_counts(near.join(wrong, "doc_id"), counted(np.zeros(ID_SLOTS // 8, np.uint8)), 2 * SLOTS)[:SLOTS]
+    return everything, target
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, n: int = 4) -> DataFrame:
     """Judge every document by rules and by its likelihood ratio.
 
     documents has doc_id and text, labels doc_id and quality (1 good, 0 bad; a
     document with both is bad). Returns doc_id, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, score, base_failed (under 50 words, or over half of
-    them in repeated windows of three) and kept, one row for each input row.
-    Null text has no words. Without labels of both kinds nothing fails by score.
+    n_dup_lines, n_repeat_words, base_failed (under 50 words, or over half of
+    them in repeated windows of three), kept and score, one row for each input row.
+    Null text has no words; long texts are read whole; an empty table gives no row.
+    Without labels of both kinds nothing fails by score.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).cast("int").alias("good"))
+    checkpoint_root(documents.sparkSession)
     share = documents.sparkSession.sparkContext.broadcast
     texts = documents.select("doc_id", "text")
 
-    def grams(batches):
-        for batch in blocks(batches):
-            yield _ngrams(words_of(batch["text"]), n, SLOTS)[0]
-
-    raw = slot_counts(texts, grams, SLOTS) + 0.5
-    target = slot_counts(texts.join(known.where("good = 1"), "doc_id").select("text"), grams, SLOTS) + 0.5
+    raw, target = (x + 0.5 for x in _gram_counts(texts, known.where("good = 1").select("doc_id"), n))
     ratio = share(np.log(target / target.sum()) - np.log(raw / raw.sum()))
 
     def steps(batches):
@@ -133,9 +173,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, n: int = 4) -> DataFr
         for batch in blocks(batches):
             words = words_of(batch["text"])
             out = _statistics(words)
-            out["score"] = _scores(words, ratio.value, n)
+            score = _scores(words, ratio.value, n)
             out["base_failed"] = (out["n_words"] < 50) | (100 * out["n_repeat_words"] > 50 * out["n_words"])
-            out["kept"] = ~out["base_failed"] & (out["score"] >= threshold)
+            out |= {"kept": ~out["base_failed"] & (score >= threshold), "score": score}
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, out.values())], ["doc_id", *out])
 
-    return texts.mapInArrow(judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double, base_failed boolean, kept boolean")
+    return texts.mapInArrow(judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, score double")

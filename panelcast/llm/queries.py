@@ -31,9 +31,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _last(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with this column after the others."""
+    return rows.select(*(c for c in rows.columns if c != column), column)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, access keys, hexadecimal keys and checksummed tokens in each document."""
-    return scan_secrets(documents(spark, folder))
+    return _last(scan_secrets(documents(spark, folder)), "n_checked")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +63,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
-    return pack_documents(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return pack_documents(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
     checkpoint_root(spark)
-    return mix_sources(documents(spark, folder).select("doc_id", "source", word_count().alias("size")).checkpoint())
+    return _last(mix_sources(documents(spark, folder).select("doc_id", "source", word_count().alias("size")).checkpoint()), "source")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each document."""
-    return scan_personal_data(documents(spark, folder))
+    return _last(scan_personal_data(documents(spark, folder)), "n_loose")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
