@@ -45,8 +45,13 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str]
     """Learn the values of `lang` from doc_id, text and lang. Without labelled text there is no network."""
     room = F.greatest(F.length("text") - WINDOW, F.lit(1))
     parts = F.array(*(F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(i)), room).cast("int") + 1, F.lit(WINDOW)) for i in range(PER_DOCUMENT)))
-    rows = (_learnable(documents).select(F.xxhash64("doc_id").alias("order"), "doc_id", "lang", parts.alias("parts"))
-            .orderBy("order", "doc_id", "lang", "parts").limit(sample).collect())
+    labelled = _learnable(documents).select(F.xxhash64("doc_id").alias("order"), "doc_id", "lang", parts.alias("parts"))
+    # So many partitions would each send a whole sample; a bound on the hash keeps about four samples in all.
+    share = min(1.0, 4 * sample / max(1, labelled.count()))
+    chosen = lambda rows: rows.orderBy("order", "doc_id", "lang", "parts").limit(sample).collect()
+    rows = chosen(labelled.where(F.col("order") <= min((1 << 63) - 1, int((2 * share - 1) * (1 << 63)))))
+    if share < 1 and len(rows) < sample:
+        rows = chosen(labelled)
     names = sorted({r.lang for r in rows})
     if not rows:
         return names, None
@@ -58,7 +63,8 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str]
 def identify_languages(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Predict the language of each whole text: adds lang_pred and score, the mean probability over its bytes.
 
-    documents has text and may have more columns, which stay; learn_from has doc_id, text and lang.
+    documents has text and may have more columns, which stay, but for those named like the added ones;
+    learn_from has doc_id, text and lang. Texts are read whole; an empty table gives no row.
     A null text, one without a letter, or any text if nothing could be learned
     is `und` with score 0.
     """
