@@ -1,11 +1,14 @@
 """Worked examples of the imputation, projection, price and delivery formulas."""
 
 import math
+from dataclasses import replace
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from conftest import FRAME_SCHEMA, PANEL_SCHEMA, panel_row
 from panelcast.config import DEFAULT_CONFIG as CFG, StepSpec
+from panelcast.plans import conform as C
 from panelcast.plans import impute as I
 from panelcast.plans import pricing as P
 from panelcast.plans import project as J
@@ -167,3 +170,14 @@ def test_projection_rate_full_join(spark):
     mk = spark.createDataFrame([("K", "MK")], "pack_id string, market string")
     out = {r["city"]: r["rate"] for r in V.projection_rate(raw, priced, mk, CFG).collect()}
     assert out == {"a": 4.0, "b": None, "c": 0.0}
+
+
+def test_coded_history_merges_listed_facility_codes(spark):
+    """A listed old code becomes its successor, other codes stay, and copies under one code count once."""
+    t = SimpleNamespace(coded_feed=spark.createDataFrame(
+        [("201801", code, "P000001", 1.0, sales) for code, sales in (("OLD", 5.0), ("OLD", 5.0), ("NEW", 5.0), ("ELSE", 7.0), ("#N/A", 9.0))],
+        "sale_month string, facility_code string, pfc string, unit double, value double"))
+    master = spark.createDataFrame([("NEW", "D1")], "facility_id string, district string")
+    products = spark.createDataFrame([("P000001", "A", "N", "M", "PR")], "pack_id string, atc4 string, nfc string, molecule string, product string")
+    rows = C.conform_coded_history(t, replace(CFG, facility_recodes=(("OLD", "NEW"),)), master, products).collect()
+    assert sorted((r["facility_id"], r["district"], r["sales"]) for r in rows) == [("ELSE", None, 7.0), ("NEW", "D1", 5.0)]
