@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, ProjectionConfig
+from panelcast.plans import comparison as M
 from panelcast.plans import conform as C
 from panelcast.plans import impute as I
 from panelcast.plans import pricing as P
@@ -161,6 +162,16 @@ class Pipeline:
         return self.stage("imputed_panel", lambda: I.imputed_panel(
             self.panel(), self.long_gap(), self.short_gap()), ["quarter"])
 
+    def imputation_backtest(self) -> DataFrame:
+        """The short gap's imputation repeated a year earlier, where its months did report."""
+        cohort = self.cohort(self.cfg.short_gap.name)
+        spec, steps = M.year_earlier(self.cfg)
+        seen = self.stage("backtest_cohort", lambda: M.hide_gap(cohort, spec.name, self.cfg))
+        edges = self.stage("backtest_edges", lambda: I.donor_edges(seen, spec))
+        growth = self.stage("backtest_growth", lambda: I.yoy_growth(I.donor_series(I.weigh_edges(edges), seen)))
+        rolled = I.run_steps(seen.where(F.col("is_target") == 1), growth, steps, self.cfg, self._materializer())[1]
+        return M.imputation_backtest(I.assemble_short_gap(rolled), cohort, self.cfg)
+
     # -- project ----------------------------------------------------------------
     def frame(self) -> DataFrame:
         """The projection frame with segments (a facility with two segments has two rows)."""

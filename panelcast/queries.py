@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.plans import comparison as M
 from panelcast.plans import conform as C
 from panelcast.plans import impute as I
 from panelcast.plans import project as J
@@ -249,6 +250,11 @@ def imputed_panel_observed_wins(spark: SparkSession, root: str) -> DataFrame:
     return I.imputed_panel_observed_wins(p.panel(), p.long_gap(), p.short_gap())
 
 
+def imputation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The short gap's imputation tested on the year before, beside the reported sales."""
+    return pipeline(spark, root).imputation_backtest()
+
+
 # -- project ----------------------------------------------------------------------
 
 def projection_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -386,6 +392,32 @@ def projection_rate(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).export_projection_rate()
 
 
+def delivery_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How this run changes city estimates that were already delivered."""
+    p = pipeline(spark, root)
+    return M.delivery_restatement(p.t.prior_delivery, p.priced())
+
+
+def audit_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The projection's coverage, shares and growth beside those of the external audit."""
+    p = pipeline(spark, root)
+    return M.audit_comparison(p.market_sales(), p.audit(), p.cfg)
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's change in sales on the year before, split into its causes."""
+    p = pipeline(spark, root)
+    return M.sales_change_drivers(p.market_sales(), p.cfg)
+
+
+def late_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What late files will still add to each month, by how late earlier months arrived."""
+    p = pipeline(spark, root)
+    kept = IncrementalPanel(spark, root, incremental_state(spark, root))
+    kept.update()
+    return M.late_sales_forecast(kept.gains(), p.panel(), cfg=p.cfg)
+
+
 def full_projection_run(spark: SparkSession, root: str) -> DataFrame:
     """Every stage from feeds to delivery, resumable; returns the national delivery."""
     return pipeline(spark, root).run()

@@ -34,6 +34,8 @@ from panelcast.sources.tables import SCHEMAS, Tables
 SALES_FOLDERS = ("hospital", "molecule")
 #: Before every arrival month: for rows that come without an arrival time.
 NO_ARRIVAL = "000000"
+#: What one figure of the panel belongs to.
+PANEL_CELL = ["month", "facility_id", "pack_id"]
 
 CELL = ["folder", "year", "quarter", "province", "city", "district", "name", "raw_code"]
 _CELLS = ", ".join(f"{c} string" for c in CELL) + ", units double, sales double, month string"
@@ -122,8 +124,8 @@ class IncrementalPanel:
         feeds = self._resolved(self._read("cells", "sales_feed", _CELLS), self._read("cells", "city_feed", _CELLS))
         return C.consolidate_panel(feeds, self.t.market_packs)
 
-    def states(self) -> DataFrame:
-        """Each panel cell's totals after every arrival month in which it gained a sale.
+    def gains(self) -> DataFrame:
+        """What every arrival month added to each panel cell.
 
         The arrival month is that of the sale's first copy, in UTC. Sales without arrival time come first.
         """
@@ -132,12 +134,14 @@ class IncrementalPanel:
         feeds = [self.sales_once(feed).withColumn("arrival_month", arrival) for feed in ("sales_feed", "city_feed")]
         sales, city = self._resolved(*feeds, keep=("arrival_month",))
         packs = self.t.market_packs.select("pack_id").distinct()
-        cell = ["month", "facility_id", "pack_id"]
-        gains = (sales.unionByName(city).join(F.broadcast(packs), "pack_id", "left_semi").groupBy("arrival_month", *cell)
-                 .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales")))
-        upto = Window.partitionBy(*cell).orderBy("arrival_month")
-        return gains.select("arrival_month", *cell, F.sum("units").over(upto).alias("units"),
-                            F.sum("sales").over(upto).alias("sales"))
+        return (sales.unionByName(city).join(F.broadcast(packs), "pack_id", "left_semi").groupBy("arrival_month", *PANEL_CELL)
+                .agg(F.sum("units").alias("units"), F.sum("sales").alias("sales")))
+
+    def states(self) -> DataFrame:
+        """Each panel cell's totals after every arrival month in which it gained a sale."""
+        upto = Window.partitionBy(*PANEL_CELL).orderBy("arrival_month")
+        return self.gains().select("arrival_month", *PANEL_CELL, F.sum("units").over(upto).alias("units"),
+                                   F.sum("sales").over(upto).alias("sales"))
 
 
 def incremental_panel(spark: SparkSession, input_root: str, state_root: str,
