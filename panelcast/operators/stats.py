@@ -143,7 +143,9 @@ def group_spearman(df: DataFrame, keys: Sequence[str], x: str, y: str, out: str
     nulls = F.sum(F.when(F.col(x).isNull() | F.col(y).isNull(), 1).otherwise(0))
     groups = df.groupBy(*keys).agg(nulls.alias("__nulls"))
     complete = groups.where(F.col("__nulls") == 0).select(*keys)
-    rows = join_null_safe(df.select(*keys, x, y), complete, list(keys), "left_semi")
+    # Written once: ranks are joined back by value, and a sum computed again may differ in its last bit.
+    checkpoint_root(df.sparkSession)
+    rows = join_null_safe(df.select(*keys, x, y), complete, list(keys), "left_semi").checkpoint()
     rx = average_ranks(rows, keys, x, "__rx")
     ry = average_ranks(rows, keys, y, "__ry")
     ranked = join_null_safe(join_null_safe(rows, rx, [*keys, x], "inner"), ry, [*keys, y], "inner")
