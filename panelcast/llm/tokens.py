@@ -1,9 +1,12 @@
 """Token counts of texts without making token ids.
 
 A text is cut before each blank that a visible character follows; a byte-level
-BPE never joins tokens across such a cut. Each task counts the tokens of a
-distinct stretch once, and a document's count is the sum over its stretches
-of how often one occurs times its tokens.
+BPE never joins tokens across such a cut. The tokens of each distinct stretch
+are counted once for the whole corpus. A document's count is the sum over its
+stretches of how often one occurs times its tokens. The most frequent stretches
+reach every task as a dictionary of bounded size, so only the rare ones of a
+document are shuffled to be joined to their counts. Long stretches hardly ever
+repeat and are counted where they stand.
 """
 
 from __future__ import annotations
@@ -14,12 +17,18 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm.words import blocks
+from panelcast.sources.stages import checkpoint_root
 
-#: A task forgets its stretches when it holds more than so many; they are then counted again.
+#: A task sends its stretches on when it holds more than so many.
 HELD = 500_000
+#: Frequent stretches that every task gets.
+FREQUENT = 200_000
+#: Characters of a long stretch.
+LONG = 40
 _CUT = re.compile(r" (?=\S)")
 _LOOSE = re.compile(r" \s")
 
@@ -31,30 +40,79 @@ def stretches(text: str) -> list[str]:
     return found
 
 
-def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
+def _lengths(encoder: Tokenizer, found: list[str]) -> list[int]:
+    """How many tokens each stretch has."""
+    return list(map(len, encoder.encode_batch_fast([x[1:] if x[:1] == " " else " " + x for x in found], add_special_tokens=False)))
+
+
+def stretch_tokens(documents: DataFrame, model) -> DataFrame:
+    """Every distinct stretch of the corpus but the long ones: stretch, times (how often it occurs), tokens.
+
+    model is a broadcast tokenizer. The table is written to the checkpoint folder.
+    """
+    def send(held):
+        return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["stretch", "times"])
+
+    def find(batches):
+        held = Counter()
+        for batch in blocks(batches):
+            for text in batch["text"].to_pylist():
+                held.update(stretches(text or ""))
+            if len(held) > HELD:
+                yield send({x: n for x, n in held.items() if len(x) <= LONG})
+                held = Counter()
+        yield send({x: n for x, n in held.items() if len(x) <= LONG})
+
+    def count(batches):
+        encoder = Tokenizer.from_str(model.value)
+        for batch in batches:
+            tokens = pa.array(_lengths(encoder, batch["stretch"].to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["stretch"], batch["times"], tokens], ["stretch", "times", "tokens"])
+
+    checkpoint_root(documents.sparkSession)
+    found = documents.select("text").mapInArrow(find, "stretch string, times long").groupBy("stretch").agg(F.sum("times").alias("times"))
+    return found.mapInArrow(count, "stretch string, times long, tokens long").checkpoint()
+
+
+def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512, frequent: int = FREQUENT) -> DataFrame:
     """Count each text's bytes and tokens: doc_id, n_bytes, n_tokens, over_limit (more tokens than `limit`).
 
     tokenizer is the path of a byte-level BPE in the `tokenizers` format; the
     calling process reads it, tasks get its content. Counts are those of the
     whole text without added special tokens. Null text is empty and has no tokens.
-    One row for each input row.
+    One row for each input row; an empty table gives none. `frequent` stretches
+    are looked up in each task, the others joined; it changes no count.
     """
+    spark = documents.sparkSession
     with open(os.fspath(tokenizer)) as file:
-        model = documents.sparkSession.sparkContext.broadcast(file.read())
+        model = spark.sparkContext.broadcast(file.read())
+    pieces = stretch_tokens(documents, model)
+    top = pieces.orderBy(F.desc("times"), "stretch").limit(frequent).select("stretch", "tokens").toArrow()
+    common = spark.sparkContext.broadcast(dict(zip(top["stretch"].to_pylist(), top["tokens"].to_pylist())))
 
-    def count(batches):
-        encoder, known = Tokenizer.from_str(model.value), {" ": 0}
+    def look_up(batches):
+        encoder, known = Tokenizer.from_str(model.value), {**common.value, " ": 0}
         for batch in blocks(batches):
             texts = [x or "" for x in batch["text"].to_pylist()]
-            frequencies = [Counter(stretches(x)) for x in texts]
-            new = list(set().union(*frequencies) - known.keys())
-            encoded = encoder.encode_batch_fast([x[1:] if x[:1] == " " else " " + x for x in new], add_special_tokens=False)
-            known.update(zip(new, map(len, encoded)))
-            totals = [sum(n * known[x] for x, n in f.items()) for f in frequencies]
-            if len(known) > HELD:
-                known = {" ": 0}
+            totals, rare = [], []
+            for text in texts:
+                times = Counter(stretches(text))
+                other = times.keys() - known.keys()
+                long = [x for x in other if len(x) > LONG]
+                totals.append(sum(n * known[x] for x, n in times.items() if x in known)
+                              + sum(times[x] * n for x, n in zip(long, _lengths(encoder, long))))
+                rare.append([{"stretch": x, "n": times[x]} for x in other if len(x) <= LONG])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(x.encode()) for x in texts], pa.int64()), pa.array(totals, pa.int64()),
-                pa.array([n > limit for n in totals])], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
+                pa.array(rare, pa.list_(pa.struct([("stretch", pa.string()), ("n", pa.int64())])))], ["doc_id", "n_bytes", "known", "rare"])
 
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    rows = (documents.select("doc_id", "text")
+            .mapInArrow(look_up, "doc_id long, n_bytes long, known long, rare array<struct<stretch: string, n: long>>")
+            .withColumn("row", F.monotonically_increasing_id()))
+    # A text without rare stretches joins nothing; its row number in their place spreads such texts over the tasks.
+    whole = (rows.select("row", "doc_id", "n_bytes", "known", F.inline_outer("rare"))
+             .withColumn("stretch", F.coalesce("stretch", F.col("row").cast("string"))))
+    total = F.first("known") + F.coalesce(F.sum(F.col("n") * F.col("tokens")), F.lit(0))
+    return (whole.join(pieces.select("stretch", "tokens"), "stretch", "left").groupBy("row")
+            .agg(F.first("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"), total.alias("n_tokens"))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
