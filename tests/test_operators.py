@@ -138,6 +138,20 @@ def test_knn_compares_few_pairs_on_skewed_data(spark):
     assert got == {a: [x for x, _ in found] for a, found in _brute_knn(targets, donors, 3).items()}
 
 
+def test_knn_makes_few_rows_of_vectors_without_clusters(spark):
+    """Evenly spread vectors of many months are about equally far apart, so hardly any cluster can be left out."""
+    rng = random.Random(5)
+    vectors = lambda name, n: [(f"{name}{i:03d}", [rng.random() for _ in range(24)]) for i in range(n)]
+    targets, donors = vectors("t", 40), vectors("d", 900)
+    frame = lambda rows, name: spark.createDataFrame([("c", a, v) for a, v in rows], f"g string, {name} string, vec array<double>")
+    t, d = frame(targets, "target_id"), frame(donors, "donor_id")
+    assert candidate_pairs(t, d, ["g"], 3).count() < 0.2 * len(targets) * len(donors)
+    got = {}
+    for r in knn(t, d, ["g"], 3).orderBy("target_id", "rank").collect():
+        got.setdefault(r["target_id"], []).append(r["donor_id"])
+    assert got == {a: [x for x, _ in found] for a, found in _brute_knn(targets, donors, 3).items()}
+
+
 def test_knn_scaled_example(spark):
     # Donors A..D and one target; months scaled by the donors' sample sd.
     xs = {"A": [0, 0, 5], "B": [0, 100, 5], "C": [2, 0, 5], "D": [2, 300, 5]}
