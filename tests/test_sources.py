@@ -5,10 +5,11 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.sources import files
-from panelcast.sources.stages import StageStore, write_report
+from panelcast.sources.stages import StageStore, shuffles_released, write_report
 
 SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("value", T.DoubleType())])
 ROWS = [("0012345", 1.5), ("007", None), ("A-9", -2.0)]
@@ -84,3 +85,13 @@ def test_stage_and_report_round_trip(spark):
     write_report(out, os.path.join(d, "report"), ["quarter", "city"])
     back = spark.read.schema(schema).option("header", True).csv(os.path.join(d, "report"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_shuffle_files_go_when_their_action_ends(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    with shuffles_released(spark):
+        assert spark.conf.get(name) == "true"
+        counted = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().checkpoint()
+    assert spark.conf.get(name) == before
+    assert sum(r["count"] for r in counted.collect()) == 1000
