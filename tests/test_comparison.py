@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import PANEL_SCHEMA, panel_row
+from panel_rows import PANEL_SCHEMA, panel_row
 from panelcast.plans.comparison import audit_comparison, delivery_restatement, late_sales_forecast, sales_change_drivers
 
 SALES = "market string, product string, province string, city string, pack_id string, quarter string, units double, sales double"

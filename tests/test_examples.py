@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from conftest import FRAME_SCHEMA, PANEL_SCHEMA, panel_row
+from panel_rows import FRAME_SCHEMA, PANEL_SCHEMA, panel_row
 from panelcast.config import DEFAULT_CONFIG as CFG, StepSpec
 from panelcast.plans import conform as C
 from panelcast.plans import impute as I

@@ -2,7 +2,7 @@
 
 import random
 
-from conftest import PANEL_SCHEMA, panel_row
+from panel_rows import PANEL_SCHEMA, panel_row
 from panelcast.operators.similar import join_similar
 from panelcast.plans.report import market_dynamics
 from panelcast.plans.reporting import reporting_gaps, suggest_facility_matches
