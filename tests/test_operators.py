@@ -152,6 +152,20 @@ def test_knn_makes_few_rows_of_vectors_without_clusters(spark):
     assert got == {a: [x for x, _ in found] for a, found in _brute_knn(targets, donors, 3).items()}
 
 
+def test_knn_takes_few_pairs_of_facilities_that_sell_nearly_the_same(spark):
+    rng = random.Random(5)
+    # Made-up donors whose sales differ in the last digits only, as sums added up in another order do.
+    donors = [(f"d{i:04d}", [v + rng.randint(0, 9) * 1e-13 for v in (3.0, 1.0, 4.0)]) for i in range(2000)]
+    targets = [(f"t{i:02d}", [rng.uniform(0, 9) for _ in range(3)]) for i in range(50)]
+    t = spark.createDataFrame([("c", *x) for x in targets], "g string, target_id string, vec array<double>")
+    d = spark.createDataFrame([("c", *x) for x in donors], "g string, donor_id string, vec array<double>")
+    assert candidate_pairs(t, d, ["g"], 3).count() < 0.1 * len(targets) * len(donors)
+    got = {a: [] for a, _ in targets}
+    for r in knn(t, d, ["g"], 3).orderBy("target_id", "rank").collect():
+        got[r["target_id"]].append(r["donor_id"])
+    assert got == {a: [x for x, _ in found] for a, found in _brute_knn(targets, donors, 3).items()}
+
+
 def test_knn_scaled_example(spark):
     # Donors A..D and one target; months scaled by the donors' sample sd.
     xs = {"A": [0, 0, 5], "B": [0, 100, 5], "C": [2, 0, 5], "D": [2, 300, 5]}
