@@ -96,6 +96,14 @@ def test_projection_counts_repeated_panel_rows_like_the_grid(spark):
     assert lit == agg
 
 
+def test_projection_reads_the_panel_once(spark, tmp_path, capsys):
+    panel, frame = _projection_case(spark, "D1")
+    panel.write.parquet(f"{tmp_path}/panel")
+    J.project_sampled_cities(spark.read.parquet(f"{tmp_path}/panel"), frame).explain()
+    # What is left to do starts from sums that are written, not from the panel.
+    assert f"{tmp_path}/panel" not in capsys.readouterr().out
+
+
 def test_tiers_and_city_universe_defaults(spark):
     strata = spark.createDataFrame([("X", None, 1, None), ("X", None, 1, 2), ("Y", None, 1, None)],
                                    "city string, district string, segment int, tier int")
