@@ -27,6 +27,14 @@ def test_resume_reuses_finished_stages(spark, data_dir):
     assert os.path.exists(os.path.join(store, "reports", "national_delivery", "_SUCCESS"))
 
 
+def test_short_gap_reads_the_panel_without_a_copy_of_it(spark, data_dir):
+    store = tempfile.mkdtemp(prefix="short-")
+    p = Pipeline(spark, os.path.join(data_dir, "sf0.001"), store_root=store)
+    targets = p.cohort(p.cfg.short_gap.name).where("is_target = 1")
+    assert targets.count() == p.panel().where(f"city = '{p.cfg.short_gap_city}'").count() > 0
+    assert [n for n in os.listdir(store) if not n.endswith((".json", ".crc"))] == ["panel"]
+
+
 def test_scan_prunes_columns_and_pushes_the_folder_filter(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     p = Pipeline(spark, root, store_root=tempfile.mkdtemp(prefix="plan-"))
